@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: wall-clock timestamps in UTC, adaptive execution for runtime
@@ -42,3 +45,19 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     if value:
         return value
     return spark.sparkContext.getCheckpointDir()
+
+
+def work_path(spark: SparkSession, name: str) -> str:
+    """A fresh folder for tables a job writes for itself, under the session's checkpoint folder.
+
+    On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as is. A local session
+    without one (a test or a laptop run) gets a new temporary folder set as its checkpoint folder.
+    """
+    root = checkpoint_root(spark)
+    if not root:
+        master = spark.sparkContext.master
+        if not master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="strata-checkpoints-"))
+        root = spark.sparkContext.getCheckpointDir()
+    return f"{root.rstrip('/')}/strata/{name}-{uuid.uuid4().hex[:12]}"

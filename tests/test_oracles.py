@@ -28,3 +28,28 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, job, sql, scale):
     assert_matches_sql(job(spark, data_dir(scale)), sql, scale)
+
+
+from strata.plans import cost, governance, stores  # noqa: E402
+
+MORE_CASES = [
+    (governance.run_employee_department_policy, governance.EMPLOYEE_DEPARTMENT_POLICY_SQL),
+    (governance.run_employee_email_mask, governance.EMPLOYEE_EMAIL_MASK_SQL),
+    (governance.run_employee_tag_masks, governance.EMPLOYEE_TAG_MASKS_SQL),
+    (governance.run_governed_employee_read, governance.GOVERNED_EMPLOYEE_READ_SQL),
+    (governance.run_employee_pii_hash, governance.EMPLOYEE_PII_HASH_SQL),
+    (governance.run_employee_column_tags, governance.EMPLOYEE_COLUMN_TAGS_SQL),
+    (cost.run_warehouse_running_credits, cost.WAREHOUSE_RUNNING_CREDITS_SQL),
+    (cost.run_warehouse_budget_alerts, cost.WAREHOUSE_BUDGET_ALERTS_SQL),
+    (cost.run_account_budget_alerts, cost.ACCOUNT_BUDGET_ALERTS_SQL),
+    (cost.run_warehouse_monthly_usage, cost.WAREHOUSE_MONTHLY_USAGE_SQL),
+    (stores.run_store_history_scd2, stores.STORE_HISTORY_SCD2_SQL),
+    (stores.run_store_current_dimension, stores.STORE_CURRENT_DIMENSION_SQL),
+    (stores.run_store_snapshot_diff, stores.STORE_SNAPSHOT_DIFF_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", MORE_CASES, ids=[c[0].__name__ for c in MORE_CASES])
+def test_more_jobs_match_sql(spark, job, sql, scale):
+    assert_matches_sql(job(spark, data_dir(scale)), sql, scale)
