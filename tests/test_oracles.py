@@ -53,3 +53,12 @@ MORE_CASES = [
 @pytest.mark.parametrize("job,sql", MORE_CASES, ids=[c[0].__name__ for c in MORE_CASES])
 def test_more_jobs_match_sql(spark, job, sql, scale):
     assert_matches_sql(job(spark, data_dir(scale)), sql, scale)
+
+
+from strata.plans import landing  # noqa: E402
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_file_selection_matches_sql(spark, scale):
+    assert_matches_sql(landing.run_sales_file_selection(spark, data_dir(scale)),
+                       landing.SALES_FILE_SELECTION_SQL, scale)
