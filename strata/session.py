@@ -15,6 +15,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
@@ -47,17 +48,33 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder; a local session without one gets a new temporary folder.
+
+    On a cluster ``spark.checkpoint.dir`` must name a shared folder; it is never replaced here.
+    """
+    root = checkpoint_root(spark)
+    if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
+        return root
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="strata-checkpoints-"))
+    return spark.sparkContext.getCheckpointDir()
+
+
+def materialize(df):
+    """Cut ``df``'s lineage by writing it to the checkpoint folder (survives losing executors)."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder for tables a job writes for itself, under the session's checkpoint folder.
 
     On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as is. A local session
     without one (a test or a laptop run) gets a new temporary folder set as its checkpoint folder.
     """
-    root = checkpoint_root(spark)
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="strata-checkpoints-"))
-        root = spark.sparkContext.getCheckpointDir()
+    root = ensure_checkpoint_dir(spark)
     return f"{root.rstrip('/')}/strata/{name}-{uuid.uuid4().hex[:12]}"

@@ -38,3 +38,35 @@ def publish_extract(df: DataFrame, columns: list[str], predicate, path: str) ->
     extract = df.where(predicate).select(*columns)
     extract.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def batch_path(table: str, batch_tag: str) -> str:
+    """Folder of one batch's files inside an append-by-batch table."""
+    return f"{table.rstrip('/')}/batch={batch_tag}"
+
+
+def write_batch(df: DataFrame, table: str, batch_tag: str) -> None:
+    """Write ``df`` as batch ``batch_tag`` of ``table``, replacing that batch if it was written before.
+
+    Writing the same batch again (a replay after a failure) therefore leaves one copy, which is
+    what makes streaming appends exactly-once with a plain Parquet table.
+    """
+    df.write.mode("overwrite").parquet(batch_path(table, batch_tag))
+
+
+def read_batches(spark: SparkSession, table: str, schema: StructType,
+                 exclude_batch: str | None = None) -> DataFrame:
+    """Scan an append-by-batch table (optionally without one batch); empty if nothing is stored."""
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import StringType, StructField
+
+    full = StructType(list(schema.fields) + [StructField("batch", StringType())])
+    try:
+        df = spark.read.schema(full).option("basePath", table).parquet(table)
+    except Exception as exc:  # a table with no batch yet
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
+    if exclude_batch is not None:
+        df = df.where(F.col("batch") != F.lit(exclude_batch))
+    return df.select(*schema.fieldNames())

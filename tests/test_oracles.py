@@ -62,3 +62,21 @@ from strata.plans import landing  # noqa: E402
 def test_file_selection_matches_sql(spark, scale):
     assert_matches_sql(landing.run_sales_file_selection(spark, data_dir(scale)),
                        landing.SALES_FILE_SELECTION_SQL, scale)
+
+
+from strata.plans import refresh, sales_history, telemetry  # noqa: E402
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_history_merge_matches_sql(spark, scale):
+    assert_matches_sql(sales_history.run_sales_history_merge(spark, data_dir(scale)),
+                       sales_history.SALES_HISTORY_MERGE_SQL, scale)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_rollups_refresh_equals_full_recompute(spark, scale):
+    final = telemetry.run_telemetry_upsert(spark, data_dir(scale))
+    expected = fleet.alerting_weeks(fleet.weekly_counts(fleet.daily_stats(final))).select(*fleet.WEEKLY_COLUMNS)
+    got = refresh.run_fleet_rollups_refresh(spark, data_dir(scale))
+    from tests.conftest import assert_same_rows
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
