@@ -192,3 +192,13 @@ SELECT CASE WHEN count(*) = 0
                             ORDER BY truck_id ASC NULLS LAST) || ']' END AS message
 FROM weekly WHERE days_overheating > 5
 """
+
+
+def run_at_risk_truck_scoring(spark: SparkSession, tables_dir: str, model_factory=None) -> DataFrame:
+    """At-risk truck-weeks with one maintenance score each, from ``model_factory`` (a callable that
+    builds the model once per task; by default a transparent overheating-share rule)."""
+    from strata.operators.scoring import OverheatShareModel, score_batches
+
+    return score_batches(run_at_risk_truck_weeks(spark, tables_dir),
+                         ["days_over_speed_limit", "days_overheating"],
+                         model_factory or OverheatShareModel, "maintenance_score")
