@@ -22,13 +22,19 @@ def _same(cols: Sequence[str], left: str, right: str) -> Column:
 
 
 def effective_changes(changes: DataFrame, key: str, tracked: Sequence[str], ts: str, seq: str,
-                      change_id: str | None = None) -> DataFrame:
-    """One row per (key, ts): the highest-``seq`` change at that time (copies of a change count once)."""
-    rows = changes if change_id is None else changes.dropDuplicates([change_id])
+                      change_id: str | None = None, copies_identical: bool = True) -> DataFrame:
+    """One row per (key, ts): the highest-``seq`` change at that time.
+
+    Rows sharing ``change_id`` are whole-row copies, and a copy cannot change a maximum, so by
+    default they need no removal (which would cost a shuffle on ``change_id``). Pass
+    ``copies_identical=False`` for a log whose rows sharing an id may differ: the first is kept.
+    """
+    rows = changes if change_id is None or copies_identical else changes.dropDuplicates([change_id])
     best = F.max_by(F.struct(*tracked, seq), seq).alias("__c")
     return rows.groupBy(key, ts).agg(best).select(key, ts, *[f"__c.{c}" for c in tracked], f"__c.{seq}")
 
 
+
 def current_state(changes: DataFrame, key: str, tracked: Sequence[str], ts: str, seq: str) -> DataFrame:
     """Attributes, ``ts`` and ``seq`` of each key's last change (greatest ``ts``, then ``seq``).
 

@@ -27,8 +27,10 @@ def with_report_date(flat: DataFrame) -> DataFrame:
 def refresh_truck_daily(daily: DataFrame, before: DataFrame, after: DataFrame,
                         source_keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(new daily table, changed truck-day keys)`` after an upsert turned ``before`` into ``after``."""
-    changed = changed_groups(before, after, source_keys, ["event_id"],
-                             [F.col("truck_id"), F.to_date("event_timestamp").alias("report_date")])
+    # The changed keys feed both the removal and the recompute; storing them once (they are few)
+    # keeps the merged table from being derived twice.
+    changed = materialize(changed_groups(before, after, source_keys, ["event_id"],
+                                         [F.col("truck_id"), F.to_date("event_timestamp").alias("report_date")]))
     refreshed = refresh_groups(
         daily, changed, fleet.DAILY_KEYS, with_report_date(after),
         lambda rows: fleet.daily_stats(rows.drop("report_date")))
