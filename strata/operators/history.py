@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.sequence import with_neighbours
+
 
 def _same(cols: Sequence[str], left: str, right: str) -> Column:
     cond = F.lit(True)
@@ -51,21 +53,22 @@ def scd2_history(changes: DataFrame, key: str, tracked: Sequence[str], ts: str,
 
     A change whose attributes equal the version in force (the previous effective change, since a
     no-op repeats it) starts no version. Intervals are half-open; the last has ``valid_to`` NULL.
+    Neighbouring changes are found per (store, day) with day-boundary fix-ups
+    (:func:`strata.operators.sequence.with_neighbours`), so one store with a large share of the log
+    is spread over one task per day rather than landing in a single task.
     Rebuilding from the whole log (rather than patching) lets a late change revive a change that
     was dropped earlier as a no-op.
     """
     eff = effective_changes(changes, key, tracked, ts, seq, change_id)
-    w = Window.partitionBy(key).orderBy(ts, seq)
-    prev = F.lag(F.struct(*tracked)).over(w)
-    with_prev = eff.withColumn("__prev", prev)
+    day = F.to_date(F.col(ts))
+    with_prev = with_neighbours(eff, key, [ts, seq], day, F.struct(*tracked), prev_name="__prev")
     differs = F.col("__prev").isNull()
     for c in tracked:
         differs = differs | ~F.col(c).eqNullSafe(F.col(f"__prev.{c}"))
     versions = with_prev.where(differs).drop("__prev")
-    return (versions
-            .withColumn("valid_to", F.lead(ts).over(Window.partitionBy(key).orderBy(ts)))
-            .select(key, *tracked, F.col(ts).alias("valid_from"), "valid_to",
-                    F.col("valid_to").isNull().alias("is_current"), seq))
+    with_next = with_neighbours(versions, key, [ts], F.to_date(F.col(ts)), F.col(ts), next_name="valid_to")
+    return with_next.select(key, *tracked, F.col(ts).alias("valid_from"), "valid_to",
+                            F.col("valid_to").isNull().alias("is_current"), seq)
 
 
 def snapshot_diff(old: DataFrame, new: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:

@@ -112,3 +112,17 @@ def test_applying_the_diff_gives_the_new_snapshot(spark, old_rows, new_rows):
     new = spark.createDataFrame(new_rows, "store_id long, attr string")
     diff = snapshot_diff(old, new, "store_id", ["attr"])
     assert_same_rows(rows(apply_diff(old, diff, "store_id", ["attr"])), rows(new))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from([1, 2, 3]), st.integers(min_value=0, max_value=30)),
+                min_size=1, max_size=25, unique=True))
+def test_bucketed_neighbours_equal_plain_lag_lead(spark, data):
+    from pyspark.sql import Window
+    from strata.operators.sequence import with_neighbours
+
+    df = spark.createDataFrame(data, "k long, t long")
+    got = with_neighbours(df, "k", ["t"], F.floor(F.col("t") / 7), F.col("t") * 10, "p", "n")
+    w = Window.partitionBy("k").orderBy("t")
+    expected = df.select("k", "t", (F.lag("t").over(w) * 10).alias("p"), (F.lead("t").over(w) * 10).alias("n"))
+    assert_same_rows(rows(got.select("k", "t", "p", "n")), rows(expected))
