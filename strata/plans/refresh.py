@@ -10,6 +10,8 @@ unfiltered, so a week whose counts fall to 0 drops out of the alert view. Store-
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,16 +26,25 @@ def with_report_date(flat: DataFrame) -> DataFrame:
     return flat.withColumn("report_date", F.to_date("event_timestamp"))
 
 
-def refresh_truck_daily(daily: DataFrame, before: DataFrame, after: DataFrame,
-                        source_keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(new daily table, changed truck-day keys)`` after an upsert turned ``before`` into ``after``."""
-    # The changed keys feed both the removal and the recompute; storing them once (they are few)
-    # keeps the merged table from being derived twice.
-    changed = materialize(changed_groups(before, after, source_keys, ["event_id"],
+def refresh_truck_daily(daily: DataFrame, before: DataFrame, source: DataFrame,
+                        upsert: Callable[[DataFrame, DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """``(new daily table, changed truck-day keys)`` for upserting ``source`` into ``before``.
+
+    Only the batch's own events are merged (stored rows with a batch id, plus new ids), and only the
+    truck-days they touch are re-aggregated, from the untouched stored rows of those days plus the
+    merged rows; the rest of the flat table is streamed past the batch keys, never rebuilt.
+    """
+    keys = source.select("event_id").distinct()
+    touched_before = before.join(keys, "event_id", "left_semi")
+    touched_after = upsert(touched_before, source)
+    # Changed days come from the stored and the merged rows; they feed both the removal and the
+    # recompute, so they are stored once (they are few).
+    changed = materialize(changed_groups(touched_before, touched_after, keys, ["event_id"],
                                          [F.col("truck_id"), F.to_date("event_timestamp").alias("report_date")]))
-    refreshed = refresh_groups(
-        daily, changed, fleet.DAILY_KEYS, with_report_date(after),
-        lambda rows: fleet.daily_stats(rows.drop("report_date")))
+    untouched = with_report_date(before).join(keys, "event_id", "left_anti")
+    day_rows = untouched.unionByName(with_report_date(touched_after).select(*untouched.columns))
+    refreshed = refresh_groups(daily, changed, fleet.DAILY_KEYS, day_rows,
+                               lambda rows: fleet.daily_stats(rows.drop("report_date")))
     return refreshed, changed
 
 
@@ -45,10 +56,10 @@ def refresh_weekly(weekly: DataFrame, daily: DataFrame, changed_days: DataFrame)
                           lambda rows: fleet.weekly_counts(rows.drop("report_week")))
 
 
-def refresh_fleet_rollups(daily: DataFrame, weekly: DataFrame, before: DataFrame, after: DataFrame,
-                          source_keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+def refresh_fleet_rollups(daily: DataFrame, weekly: DataFrame, before: DataFrame, source: DataFrame,
+                          upsert: Callable[[DataFrame, DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
     """Daily first, then weekly from the refreshed daily rows; returns both new tables."""
-    new_daily, changed = refresh_truck_daily(daily, before, after, source_keys)
+    new_daily, changed = refresh_truck_daily(daily, before, source, upsert)
     return new_daily, refresh_weekly(weekly, new_daily, changed)
 
 
@@ -58,24 +69,22 @@ def refresh_store_daily(daily: DataFrame, new_sales: DataFrame) -> DataFrame:
                             ["daily_txn_count", "daily_units_sold", "daily_revenue"])
 
 
-def _upserted(spark: SparkSession, tables_dir: str):
+def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     before = read_table(spark, tables_dir, "truck_telemetry")
-    source = telemetry.flattened(read_table(spark, tables_dir, "telemetry_files"))
-    after = telemetry.upsert_telemetry(before, source)
-    return before, source, after
+    return before, telemetry.accepted_batch(spark, tables_dir)
 
 
 def run_truck_daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The truck-day table after one upsert of the arriving telemetry, refreshed incrementally."""
-    before, source, after = _upserted(spark, tables_dir)
+    before, source = _inputs(spark, tables_dir)
     daily = materialize(fleet.daily_stats(before))
-    return refresh_truck_daily(daily, before, after, source.select("event_id"))[0]
+    return refresh_truck_daily(daily, before, source, telemetry.upsert_telemetry)[0]
 
 
 def run_fleet_rollups_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The weekly alerts after one upsert, with daily and weekly tables refreshed incrementally."""
-    before, source, after = _upserted(spark, tables_dir)
+    before, source = _inputs(spark, tables_dir)
     daily = materialize(fleet.daily_stats(before))
     weekly = materialize(fleet.weekly_counts(daily))
-    _, new_weekly = refresh_fleet_rollups(daily, weekly, before, after, source.select("event_id"))
+    _, new_weekly = refresh_fleet_rollups(daily, weekly, before, source, telemetry.upsert_telemetry)
     return fleet.alerting_weeks(new_weekly).select(*fleet.WEEKLY_COLUMNS)
