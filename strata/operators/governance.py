@@ -144,5 +144,19 @@ def governed_directory_read(directory: DataFrame, mapping: DataFrame, role: str
     The directory must carry its tags (see :func:`tag_columns`). Consumers should build on this
     frame, so that their own expressions only ever see masked values.
     """
-    rows = department_row_policy(directory, mapping, role)
-    return mask_email(mask_by_tag(rows, role), role)
+    return governed_read(directory, role,
+                         row_policy=lambda df, r: department_row_policy(df, mapping, r),
+                         column_policies=(mask_by_tag, mask_email))
+
+
+def governed_read(df: DataFrame, role: str | None, row_policy=None, column_policies=()) -> DataFrame:
+    """Apply a table's policies for ``role`` before any consumer transform: the row policy first
+    (``row_policy(df, role)``), then each column policy (``policy(df, role)``) in order.
+
+    Consumers build on the returned frame, so every downstream table inherits the policies of the
+    table it reads, and consumer expressions only ever see masked values.
+    """
+    governed = row_policy(df, role) if row_policy is not None else df
+    for policy in column_policies:
+        governed = policy(governed, role)
+    return governed

@@ -202,3 +202,38 @@ def run_at_risk_truck_scoring(spark: SparkSession, tables_dir: str, model_factor
     return score_batches(run_at_risk_truck_weeks(spark, tables_dir),
                          ["days_over_speed_limit", "days_overheating"],
                          model_factory or OverheatShareModel, "maintenance_score")
+
+
+def week_signature_features(logs: DataFrame) -> DataFrame:
+    """Per (truck_id, report_week) of the log lines: lines logged, lines carrying an error code,
+    distinct signatures, and the most frequent signature (ties to the alphabetically first).
+
+    Lines are first counted per (truck, week, signature), a partial aggregate, so a truck with a
+    large share of the logs sends one row per task and signature into the shuffle.
+    """
+    signed = logs.select("truck_id", week_start(F.to_date("logged_at")).alias("report_week"),
+                         anomaly_signature(F.col("log_text")).alias("signature"))
+    per_signature = signed.groupBy("truck_id", "report_week", "signature").agg(F.count(F.lit(1)).alias("n"))
+    coded = F.col("signature") != F.lit("UNKNOWN")
+    return per_signature.groupBy("truck_id", "report_week").agg(
+        F.sum("n").alias("log_lines"),
+        F.coalesce(F.sum(F.when(coded, F.col("n"))), F.lit(0)).cast("long").alias("coded_lines"),
+        F.count_if(coded).alias("distinct_signatures"),
+        F.min_by(F.when(coded, F.col("signature")),
+                 F.when(coded, F.struct(-F.col("n"), F.col("signature")))).alias("top_signature"))
+
+
+def run_truck_week_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly speeding and overheating day counts of every truck-week, with the log signature
+    features of the same week (zero lines when the truck logged nothing that week): the inputs a
+    maintenance model scores."""
+    weekly = _weekly_from_store(spark, tables_dir)
+    features = week_signature_features(read_table(spark, tables_dir, "truck_logs")).alias("f")
+    joined = weekly.alias("w").join(
+        features, (F.col("w.truck_id").eqNullSafe(F.col("f.truck_id")))
+        & (F.col("w.report_week").eqNullSafe(F.col("f.report_week"))), "left")
+    return joined.select("w.truck_id", "w.report_week", "w.days_over_speed_limit", "w.days_overheating",
+                         F.coalesce("f.log_lines", F.lit(0)).alias("log_lines"),
+                         F.coalesce("f.coded_lines", F.lit(0)).alias("coded_lines"),
+                         F.coalesce("f.distinct_signatures", F.lit(0)).alias("distinct_signatures"),
+                         F.col("f.top_signature"))
