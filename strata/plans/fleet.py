@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.registry import register_functions
 from strata.functions.signature import anomaly_signature
+from strata.session import work_path
 from strata.sources.tables import publish_extract, read_table
 
 # Alert thresholds: a day is speeding when its top speed is above 80 mph and overheating when its
@@ -129,20 +131,21 @@ def run_fleet_recall_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_partner_fleet_extract(spark: SparkSession, tables_dir: str,
                               extract_path: str | None = None) -> DataFrame:
-    """Weeks with overheating days for the maintenance partner.
+    """Publish the weeks with overheating days for the maintenance partner as a separate Parquet
+    copy holding only those rows and the four shared columns, and return a scan of the copy.
 
-    With ``extract_path`` the rows are published as a separate Parquet copy and the copy is
-    returned; without it the governed projection itself is returned.
+    Without ``extract_path`` the copy goes to a fresh folder under the checkpoint folder.
     """
     weekly = _weekly_from_store(spark, tables_dir)
-    if extract_path is None:
-        return partner_view(weekly)
-    return publish_extract(weekly, WEEKLY_COLUMNS, F.col("days_overheating") > 0, extract_path)
+    path = extract_path or work_path(spark, "partner_fleet_extract")
+    return publish_extract(weekly, WEEKLY_COLUMNS, F.col("days_overheating") > 0, path)
 
 
 def run_truck_log_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Anomaly signature per truck log line."""
-    return log_signatures(read_table(spark, tables_dir, "truck_logs"))
+    """Anomaly signature per truck log line, through the SQL-callable ``anomaly_signature``."""
+    register_functions(spark)
+    return read_table(spark, tables_dir, "truck_logs").select(
+        "log_id", "truck_id", F.expr("anomaly_signature(log_text)").alias("signature"))
 
 
 # ---------------------------------------------------------------------------------------------

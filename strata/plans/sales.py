@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.functions.registry import register_functions
 from strata.functions.revenue import revenue_tier
 from strata.operators.governance import store_row_policy
 from strata.sources.tables import read_table
@@ -109,9 +110,10 @@ def run_store_daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_store_revenue_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every store-day with its revenue tier."""
-    return with_revenue_tier(_daily(spark, tables_dir)).select(
-        "store_id", "sales_date", "daily_revenue", "revenue_tier")
+    """Every store-day with its revenue tier, through the SQL-callable ``classify_revenue``."""
+    register_functions(spark)
+    return _daily(spark, tables_dir).select(
+        "store_id", "sales_date", "daily_revenue", F.expr("classify_revenue(daily_revenue)").alias("revenue_tier"))
 
 
 def run_high_revenue_store_days(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -67,3 +67,19 @@ def test_staging_is_reused(spark, scratch_dir):
     first = storage.stage(spark, lambda: spark.range(3).withColumn("v", F.lit(1)), path)
     again = storage.stage(spark, lambda: spark.range(5).withColumn("v", F.lit(2)), path)
     assert sorted(rows(again)) == sorted(rows(first))
+
+
+def test_store_day_fold_counts_each_batch_once(spark, scratch_dir):
+    from strata.plans import sales
+    from strata.sources.csv import RAW_SALES_SCHEMA
+    from strata.streaming import rollups
+
+    raw = read_table(spark, data_dir("sf0.001"), "sales_landing").select(*RAW_SALES_SCHEMA.fieldNames())
+    halves = raw.withColumn("h", F.pmod(F.xxhash64(*raw.columns), F.lit(2)))
+    table, raw_table = f"{scratch_dir}/daily", f"{scratch_dir}/raw"
+    rollups.create_store_daily_table(halves.where("h = 0").drop("h"), table)
+    write_batch(halves.where("h = 1").drop("h"), raw_table, "b1")
+    tags = spark.createDataFrame([("b1",)], "tag string")
+    assert rollups.fold_new_batches(spark, raw_table, table, tags) == ["b1"]
+    assert rollups.fold_new_batches(spark, raw_table, table, tags) == []  # delivered again: skipped
+    assert_same_rows(rows(rollups.read_store_daily_table(spark, table)), rows(sales.store_daily(raw)))
