@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from strata.plans import telemetry
+from strata.plans import telemetry, telemetry_table
 from strata.plans.sales_history import HISTORY_SCHEMA, INITIAL_BATCH, merge_into_history_table
 from strata.sources import storage
 from strata.sources.tables import read_batches, read_table, write_batch
@@ -42,21 +42,21 @@ def test_flat_upsert_survives_crash_before_partition_replace(spark, scratch_dir,
     clean, crashed = f"{scratch_dir}/clean", f"{scratch_dir}/crashed"
     flat = read_table(spark, data_dir("sf0.001"), "truck_telemetry")
     for path in (clean, crashed):
-        merges.create_flat_table(flat, path)
+        telemetry_table.create_flat_table(flat, path)
     batch = _landed(spark)
     merges.process_landed_telemetry(spark, batch, clean, f"{clean}_q", "b1")
 
     def fail(*_args, **_kwargs):
         raise RuntimeError("executor lost")  # simulated failure after staging, before the commit
     with monkeypatch.context() as m:
-        m.setattr(merges, "replace_partitions", fail)
+        m.setattr(telemetry_table, "replace_partitions", fail)
         with pytest.raises(RuntimeError):
             merges.process_landed_telemetry(spark, batch, crashed, f"{crashed}_q", "b1")
     merges.process_landed_telemetry(spark, batch, crashed, f"{crashed}_q", "b1")  # restart replays b1
-    expected = rows(merges.read_flat_table(spark, clean))
-    assert_same_rows(rows(merges.read_flat_table(spark, crashed)), expected)
+    expected = rows(telemetry_table.read_flat_table(spark, clean))
+    assert_same_rows(rows(telemetry_table.read_flat_table(spark, crashed)), expected)
     merges.process_landed_telemetry(spark, batch, crashed, f"{crashed}_q", "b1")  # replay after commit
-    assert_same_rows(rows(merges.read_flat_table(spark, crashed)), expected)
+    assert_same_rows(rows(telemetry_table.read_flat_table(spark, crashed)), expected)
     direct = telemetry.upsert_telemetry(flat, telemetry.flattened(
         read_table(spark, data_dir("sf0.001"), "telemetry_files")))
     assert_same_rows(expected, rows(direct))
