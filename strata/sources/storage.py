@@ -35,9 +35,21 @@ def stage(spark: SparkSession, df_factory, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def clustered(df: DataFrame, partition_col: str) -> DataFrame:
+    """Cluster rows by ``partition_col`` before a partitioned write (``REBALANCE`` hint): each
+    partition value is written by few tasks instead of every task, and adaptive execution splits a
+    value with very many rows and merges small ones, so file sizes stay even."""
+    return df.hint("rebalance", partition_col)
+
+
+def write_partitioned(df: DataFrame, table: str, partition_col: str) -> None:
+    """Create or replace ``table`` partitioned by ``partition_col``."""
+    clustered(df, partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(table)
+
+
 def replace_partitions(staged: DataFrame, table: str, partition_col: str) -> None:
     """Overwrite the partitions of ``table`` present in ``staged`` (others are untouched)."""
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (clustered(staged, partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(table))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import DateType, DecimalType, LongType, StringType, Struc
 from strata.operators.refresh import combine_additive
 from strata.plans import sales
 from strata.sources.csv import RAW_SALES_SCHEMA
-from strata.sources.storage import path_exists, replace_partitions, stage, staging_path
+from strata.sources.storage import path_exists, replace_partitions, stage, staging_path, write_partitioned
 from strata.sources.tables import batch_path, write_batch
 
 MONTH = "sales_month"
@@ -37,8 +37,7 @@ TABLE_SCHEMA = StructType([
 
 def create_store_daily_table(raw: DataFrame, table: str) -> None:
     """Full build of the store-day table, partitioned by month of the sales date."""
-    (sales.store_daily(raw).withColumn(MONTH, F.trunc("sales_date", "month"))
-     .write.mode("overwrite").partitionBy(MONTH).parquet(table))
+    write_partitioned(sales.store_daily(raw).withColumn(MONTH, F.trunc("sales_date", "month")), table, MONTH)
 
 
 def read_store_daily_table(spark: SparkSession, table: str) -> DataFrame:
