@@ -83,3 +83,17 @@ def test_store_day_fold_counts_each_batch_once(spark, scratch_dir):
     assert rollups.fold_new_batches(spark, raw_table, table, tags) == ["b1"]
     assert rollups.fold_new_batches(spark, raw_table, table, tags) == []  # delivered again: skipped
     assert_same_rows(rows(rollups.read_store_daily_table(spark, table)), rows(sales.store_daily(raw)))
+
+
+def test_store_history_table_replay_and_late_batch(spark, scratch_dir):
+    from strata.plans import store_history_table as sht
+    from strata.plans import stores
+
+    changes = read_table(spark, data_dir("sf0.01"), "store_changes")
+    late = changes.where(F.col("change_seq") % 3 == 0)  # a batch of changes arriving after the rest
+    early = changes.where(F.col("change_seq") % 3 != 0)
+    hist, log = f"{scratch_dir}/history", f"{scratch_dir}/log"
+    sht.apply_change_batch(spark, hist, log, early, "b1")
+    sht.apply_change_batch(spark, hist, log, late, "b2")
+    sht.apply_change_batch(spark, hist, log, late, "b2")  # replayed batch
+    assert_same_rows(rows(sht.read_history_table(spark, hist)), rows(stores.store_history(changes)))
