@@ -32,18 +32,23 @@ def effective_changes(changes: DataFrame, key: str, tracked: Sequence[str], ts:
     ``copies_identical=False`` for a log whose rows sharing an id may differ: the first is kept.
     """
     rows = changes if change_id is None or copies_identical else changes.dropDuplicates([change_id])
-    best = F.max_by(F.struct(*tracked, seq), seq).alias("__c")
+    # Distinct changes tied on both time and sequence are resolved by change id, so the pick is
+    # deterministic.
+    rank = F.struct(seq, F.col(change_id)) if change_id else F.col(seq)
+    best = F.max_by(F.struct(*tracked, seq), rank).alias("__c")
     return rows.groupBy(key, ts).agg(best).select(key, ts, *[f"__c.{c}" for c in tracked], f"__c.{seq}")
 
 
 
-def current_state(changes: DataFrame, key: str, tracked: Sequence[str], ts: str, seq: str) -> DataFrame:
+def current_state(changes: DataFrame, key: str, tracked: Sequence[str], ts: str, seq: str,
+                  change_id: str | None = None) -> DataFrame:
     """Attributes, ``ts`` and ``seq`` of each key's last change (greatest ``ts``, then ``seq``).
 
     Copies of a change are identical, so they need no removal here; the aggregate is partial,
     so a key with many changes shuffles one row per task.
     """
-    last = F.max_by(F.struct(*tracked, ts, seq), F.struct(ts, seq)).alias("__c")
+    rank = F.struct(ts, seq, F.col(change_id)) if change_id else F.struct(ts, seq)
+    last = F.max_by(F.struct(*tracked, ts, seq), rank).alias("__c")
     return changes.groupBy(key).agg(last).select(key, "__c.*")
 
 

@@ -26,7 +26,7 @@ def store_history(changes: DataFrame) -> DataFrame:
 
 def store_current(changes: DataFrame) -> DataFrame:
     """Current attributes of every store with changes."""
-    return history.current_state(changes, KEY, TRACKED, TS, SEQ)
+    return history.current_state(changes, KEY, TRACKED, TS, SEQ, CHANGE_ID)
 
 
 def run_store_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
