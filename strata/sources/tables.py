@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from strata.sources.storage import path_exists
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -57,16 +60,10 @@ def write_batch(df: DataFrame, table: str, batch_tag: str) -> None:
 def read_batches(spark: SparkSession, table: str, schema: StructType,
                  exclude_batch: str | None = None) -> DataFrame:
     """Scan an append-by-batch table (optionally without one batch); empty if nothing is stored."""
-    from pyspark.sql import functions as F
-    from pyspark.sql.types import StringType, StructField
-
-    full = StructType(list(schema.fields) + [StructField("batch", StringType())])
-    try:
-        df = spark.read.schema(full).option("basePath", table).parquet(table)
-    except Exception as exc:  # a table with no batch yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
+    if not path_exists(spark, table):
         return spark.createDataFrame([], schema)
+    full = StructType(list(schema.fields) + [StructField("batch", StringType())])
+    df = spark.read.schema(full).option("basePath", table).parquet(table)
     if exclude_batch is not None:
         df = df.where(F.col("batch") != F.lit(exclude_batch))
     return df.select(*schema.fieldNames())
