@@ -67,3 +67,17 @@ def read_batches(spark: SparkSession, table: str, schema: StructType,
     if exclude_batch is not None:
         df = df.where(F.col("batch") != F.lit(exclude_batch))
     return df.select(*schema.fieldNames())
+
+
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread a small input over all task slots before CPU-heavy parsing.
+
+    A table stored as one or a few Parquet row groups is scanned by as many tasks, which leaves the
+    other slots idle while documents are parsed. Only when the scan has fewer partitions than the
+    session's default parallelism are the rows dealt round-robin over that many partitions; large
+    inputs already arrive in many splits and are returned untouched (no extra shuffle).
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
