@@ -93,6 +93,9 @@ def first_crossings(running: DataFrame, keys: Sequence[str], quota: int, ts: str
 def pct_of_quota(credits: Column, quota: int) -> Column:
     """``credits`` as a percentage of ``quota``, rounded half away from zero to 2 places.
 
-    The quotient is taken at scale 10 before rounding, so rounding happens once, exactly."""
-    return F.round(credits.cast("decimal(28,6)") * F.lit(100) / F.lit(quota).cast("decimal(10,0)"), 2) \
-        .cast("decimal(38,2)")
+    Operands are exact decimals of small precision (``decimal(30,6)`` by ``decimal(3,0)``), so
+    Spark keeps at least 10 decimal places in the quotient and the final rounding to cents is the
+    only rounding (integer literals would widen to ``decimal(10,0)`` and cut the scale to 6).
+    """
+    scaled = credits.cast("decimal(30,6)") * F.lit(Decimal(100))
+    return F.round(scaled / F.lit(Decimal(quota)), 2).cast("decimal(38,2)")

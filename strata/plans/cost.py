@@ -55,7 +55,9 @@ def run_warehouse_monthly_usage(spark: SparkSession, tables_dir: str, quota: int
                           pct_of_quota(F.col("credits"), quota).alias("pct_of_quota"), "top_threshold")
 
 
-# Reference SQL (DuckDB dialect); the tests compare the jobs above with it.
+# Reference SQL (DuckDB dialect); the tests compare the jobs above with it. DuckDB divides decimals in
+# double precision, so shares of the quota are computed exactly in micro-credits instead: with
+# m = credits * 10^6, percent * 100 = m / 15000, rounded half away from zero.
 _RUNNING_SQL = """
 WITH running AS (
   SELECT *, CAST(date_trunc('month', start_time) AS DATE) AS usage_month,
@@ -71,8 +73,8 @@ triggers AS (
 
 WAREHOUSE_RUNNING_CREDITS_SQL = _RUNNING_SQL + """
 SELECT usage_id, warehouse_name, usage_month, start_time, credits_used, running_credits,
-       CAST(round(CAST(running_credits AS DECIMAL(28,6)) * 100 / 150, 2) AS DECIMAL(38,2)) AS pct_of_quota
-FROM running
+       CAST(sign(m) * ((abs(m) * 2 + 15000) // 30000) AS DECIMAL(38,0)) * 0.01 AS pct_of_quota
+FROM (SELECT *, CAST(running_credits * 1000000 AS HUGEINT) AS m FROM running)
 """
 
 WAREHOUSE_BUDGET_ALERTS_SQL = _RUNNING_SQL + """
@@ -106,7 +108,9 @@ GROUP BY usage_month, threshold_pct, action
 WAREHOUSE_MONTHLY_USAGE_SQL = _RUNNING_SQL + """
 SELECT warehouse_name, usage_month, CAST(sum(credits_used) AS DECIMAL(38,6)) AS credits,
        CAST(count(*) AS BIGINT) AS hours,
-       CAST(round(CAST(sum(credits_used) AS DECIMAL(28,6)) * 100 / 150, 2) AS DECIMAL(38,2)) AS pct_of_quota,
+       CAST(sign(CAST(sum(credits_used) * 1000000 AS HUGEINT))
+            * ((abs(CAST(sum(credits_used) * 1000000 AS HUGEINT)) * 2 + 15000) // 30000)
+            AS DECIMAL(38,0)) * 0.01 AS pct_of_quota,
        CAST(max(CASE WHEN running_credits * 100 >= 150 * 110 THEN 110
                      WHEN running_credits * 100 >= 150 * 100 THEN 100
                      WHEN running_credits * 100 >= 150 * 90 THEN 90
