@@ -6,7 +6,7 @@ arrives; revenue is exact decimal arithmetic throughout.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.registry import register_functions
@@ -58,12 +58,19 @@ def _best_first():
 def top_days(daily: DataFrame, max_records: int = DEFAULT_MAX_RECORDS) -> DataFrame:
     """The ``max_records`` best high-revenue store-days, ranked 1, 2, ... best first.
 
-    ``orderBy().limit()`` plans as a distributed top-k (each task keeps its best ``max_records``),
-    so the ranking window only ever sees ``max_records`` rows.
+    ``orderBy().limit()`` plans as a distributed top-k (each task keeps its best ``max_records``);
+    the ranks are then numbered inside one aggregate row of at most ``max_records`` entries, so no
+    window ever gathers unbounded rows into one task.
     """
     best = high_revenue_days(daily).orderBy(*_best_first()).limit(max_records)
-    ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(*_best_first())).cast("int"))
-    return ranked.select("rank", "store_id", "sales_date", "daily_revenue")
+    entry = F.struct((-F.col("daily_revenue")).alias("neg_revenue"),
+                     F.col("store_id").isNull().alias("no_store"), F.col("store_id"),
+                     F.col("sales_date").isNull().alias("no_date"), F.col("sales_date"),
+                     F.col("daily_revenue"))
+    ranked = best.agg(F.sort_array(F.collect_list(entry)).alias("entries")).select(
+        F.posexplode("entries").alias("pos", "e"))
+    return ranked.select((F.col("pos") + 1).cast("int").alias("rank"), "e.store_id", "e.sales_date",
+                         "e.daily_revenue")
 
 
 def top_day(daily: DataFrame) -> DataFrame:

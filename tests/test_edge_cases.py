@@ -207,3 +207,12 @@ def test_budget_crossings(spark):
     hits = {(r.threshold_pct, r.usage_id) for r in
             first_crossings(running, ["warehouse_name"], 150, "start_time", "usage_id").collect()}
     assert hits == {(75, 2), (90, 3), (100, 3)}
+
+
+def test_quota_share_rounds_exact_half_cents_away_from_zero(spark):
+    from strata.operators.budget import pct_of_quota
+
+    df = spark.createDataFrame([(Decimal(v),) for v in ["0.007500", "-0.007500", "0.007499", "112.500000"]],
+                               "c decimal(38,6)")
+    got = [r.p for r in df.select(pct_of_quota(F.col("c"), 150).alias("p")).collect()]
+    assert got == [Decimal("0.01"), Decimal("-0.01"), Decimal("0.00"), Decimal("75.00")]

@@ -34,6 +34,16 @@ def test_no_cartesian_or_python(spark, job):
         assert bad not in plan, bad
 
 
+@pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
+def test_no_window_without_partitioning(spark, job):
+    plan = _plan(job(spark, data_dir("sf0.001")))
+    # A window node prints as "Window [expressions], [partitioning], [ordering]"; without a
+    # partitioning only two bracketed lists follow.
+    for line in plan.splitlines():
+        if "Window [" in line:
+            assert line.split("Window [", 1)[1].count("], [") >= 2, line
+
+
 def test_scoring_is_the_only_python(spark):
     plan = _plan(fleet.run_at_risk_truck_scoring(spark, data_dir("sf0.001")))
     assert "MapInPandas" in plan or "PythonMapInArrow" in plan or "MapInArrow" in plan
