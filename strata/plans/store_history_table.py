@@ -15,7 +15,7 @@ from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, S
                                TimestampNTZType)
 
 from strata.plans import stores
-from strata.sources.storage import path_exists, replace_partitions, stage, staging_path
+from strata.sources.storage import match_partitions, path_exists, replace_partitions, stage, staging_path
 from strata.sources.tables import read_batches, write_batch
 
 # Number of store buckets the history table is partitioned into.
@@ -48,6 +48,12 @@ def read_history_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(HISTORY_TABLE_SCHEMA).parquet(table).select(*HISTORY_COLUMNS)
 
 
+def _stored_with_bucket(spark: SparkSession, table: str) -> DataFrame:
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], HISTORY_TABLE_SCHEMA)
+    return spark.read.schema(HISTORY_TABLE_SCHEMA).parquet(table)
+
+
 def apply_change_batch(spark: SparkSession, history_table: str, change_log: str, batch: DataFrame,
                        batch_tag: str) -> None:
     """Append ``batch`` to the change log and rewrite the history of the stores it touches."""
@@ -57,10 +63,8 @@ def apply_change_batch(spark: SparkSession, history_table: str, change_log: str,
     def fresh() -> DataFrame:
         log = read_batches(spark, change_log, CHANGE_LOG_SCHEMA)
         rebuilt = stores.store_history(log.join(touched, "store_id", "left_semi"))
-        buckets = touched.select(store_bucket(F.col("store_id")).alias(BUCKET)).distinct()
-        stored = read_history_table(spark, history_table).withColumn(BUCKET, store_bucket(F.col("store_id")))
-        # At most STORE_BUCKETS values, so the bucket list is broadcast and prunes the scan.
-        in_buckets = stored.join(F.broadcast(buckets), BUCKET, "left_semi").drop(BUCKET)
+        buckets = touched.select(store_bucket(F.col("store_id")).alias(BUCKET))
+        in_buckets = match_partitions(_stored_with_bucket(spark, history_table), buckets, BUCKET).drop(BUCKET)
         kept = in_buckets.join(touched, "store_id", "left_anti")
         return kept.unionByName(rebuilt.select(*HISTORY_COLUMNS)).withColumn(
             BUCKET, store_bucket(F.col("store_id")))

@@ -11,6 +11,7 @@ with ``MERGE`` support removes both limits.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -56,3 +57,18 @@ def replace_partitions(staged: DataFrame, table: str, partition_col: str) -> Non
 def read_partitioned(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
     """Scan a partitioned table with an explicit schema (the partition column included)."""
     return spark.read.schema(schema).parquet(table)
+
+
+def match_partitions(df: DataFrame, values: DataFrame, col: str) -> DataFrame:
+    """Rows of ``df`` whose partition column ``col`` takes one of the values in ``values[col]``.
+
+    The values are bounded by construction (calendar dates or months, a fixed number of buckets),
+    so their distinct list is resolved first and applied as a literal partition filter: Spark
+    prunes the scan to those partitions when planning, whatever the join strategy would be.
+    """
+    wanted = [r[0] for r in values.select(col).distinct().collect()]
+    present = [v for v in wanted if v is not None]
+    cond = F.col(col).isin(present) if present else F.lit(False)
+    if len(present) < len(wanted):
+        cond = cond | F.col(col).isNull()
+    return df.where(cond)

@@ -19,7 +19,8 @@ from pyspark.sql.types import DateType, DecimalType, LongType, StringType, Struc
 from strata.operators.refresh import combine_additive
 from strata.plans import sales
 from strata.sources.csv import RAW_SALES_SCHEMA
-from strata.sources.storage import path_exists, replace_partitions, stage, staging_path, write_partitioned
+from strata.sources.storage import (match_partitions, path_exists, replace_partitions, stage, staging_path,
+                                   write_partitioned)
 from strata.sources.tables import batch_path, write_batch
 
 MONTH = "sales_month"
@@ -50,10 +51,8 @@ def fold_sales(spark: SparkSession, table: str, new_sales: DataFrame, refresh_ta
     stored = spark.read.schema(TABLE_SCHEMA).parquet(table)
 
     def fresh() -> DataFrame:
-        months = delta.select(F.trunc("sales_date", "month").alias(MONTH)).distinct()
-        # Months are bounded by the calendar, so broadcasting them is safe; the scan of the table
-        # is pruned to the touched month partitions.
-        in_months = stored.join(F.broadcast(months), stored[MONTH].eqNullSafe(months[MONTH]), "left_semi")
+        months = delta.select(F.trunc("sales_date", "month").alias(MONTH))
+        in_months = match_partitions(stored, months, MONTH)
         combined = combine_additive(in_months.select(*sales.DAILY_COLUMNS), delta, sales.DAILY_KEYS, SUMS)
         return combined.withColumn(MONTH, F.trunc("sales_date", "month"))
 
