@@ -75,7 +75,7 @@ def test_history_merge_matches_sql(spark, scale):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_rollups_refresh_equals_full_recompute(spark, scale):
-    final = telemetry.run_telemetry_upsert(spark, data_dir(scale))
+    final = telemetry.upserted_telemetry(spark, data_dir(scale))
     expected = fleet.alerting_weeks(fleet.weekly_counts(fleet.daily_stats(final))).select(*fleet.WEEKLY_COLUMNS)
     got = refresh.run_fleet_rollups_refresh(spark, data_dir(scale))
     from tests.conftest import assert_same_rows

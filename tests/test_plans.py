@@ -18,7 +18,7 @@ JOBS = [fleet.run_truck_daily_stats, fleet.run_fleet_weekly_alerts, fleet.run_at
         cost.run_account_budget_alerts, cost.run_warehouse_monthly_usage, stores.run_store_history_scd2,
         stores.run_store_current_dimension, stores.run_store_snapshot_diff, landing.run_sales_file_selection,
         landing.run_sales_csv_fields, telemetry.run_telemetry_flatten, telemetry.run_telemetry_flatten_rejects,
-        telemetry.run_telemetry_event_dedup, telemetry.run_telemetry_upsert, telemetry.run_telemetry_upsert_audit,
+        telemetry.run_telemetry_event_dedup, telemetry.upserted_telemetry, telemetry.run_telemetry_upsert_audit,
         refresh.run_truck_daily_refresh, refresh.run_fleet_rollups_refresh]
 
 

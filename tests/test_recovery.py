@@ -97,3 +97,9 @@ def test_store_history_table_replay_and_late_batch(spark, scratch_dir):
     sht.apply_change_batch(spark, hist, log, late, "b2")
     sht.apply_change_batch(spark, hist, log, late, "b2")  # replayed batch
     assert_same_rows(rows(sht.read_history_table(spark, hist)), rows(stores.store_history(changes)))
+
+
+def test_stored_upsert_equals_in_memory_upsert(spark):
+    for scale in ("sf0.01", "odd"):
+        stored = telemetry_table.run_telemetry_upsert(spark, data_dir(scale))
+        assert_same_rows(rows(stored), rows(telemetry.upserted_telemetry(spark, data_dir(scale))))
