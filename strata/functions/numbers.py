@@ -40,3 +40,12 @@ def parse_timestamp_text(text: Column) -> Column:
 def round_to_long(value: Column) -> Column:
     """Round a numeric column half away from zero to a whole number as ``bigint``."""
     return value.try_cast("decimal(38,0)").try_cast("bigint")
+
+
+def wall_time(value) -> Column:
+    """A ``timestamp_ntz`` literal holding ``value``'s wall-clock time (a naive ``datetime``).
+
+    Built from text, so neither the Python process's nor the session's time zone shifts it, as
+    happens when a ``datetime`` goes through a zoned ``timestamp`` literal first.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.numbers import wall_time
 from strata.operators import history
 from strata.sources.tables import read_table
 
@@ -44,8 +45,8 @@ def run_store_snapshot_diff(spark: SparkSession, tables_dir: str,
                             new_before: dt.datetime = NEW_SNAPSHOT_BEFORE) -> DataFrame:
     """Inserts, updates and deletes between the store dimension as of two cut-offs."""
     changes = read_table(spark, tables_dir, "store_changes")
-    old = store_current(changes.where(F.col(TS) < F.lit(old_before)))
-    new = store_current(changes.where(F.col(TS) < F.lit(new_before)))
+    old = store_current(changes.where(F.col(TS) < wall_time(old_before)))
+    new = store_current(changes.where(F.col(TS) < wall_time(new_before)))
     return history.snapshot_diff(old, new, KEY, TRACKED)
 
 
