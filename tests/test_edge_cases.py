@@ -216,3 +216,37 @@ def test_quota_share_rounds_exact_half_cents_away_from_zero(spark):
                                "c decimal(38,6)")
     got = [r.p for r in df.select(pct_of_quota(F.col("c"), 150).alias("p")).collect()]
     assert got == [Decimal("0.01"), Decimal("-0.01"), Decimal("0.00"), Decimal("75.00")]
+
+
+def test_audit_columns_across_two_upserts(spark):
+    flat = spark.createDataFrame([("e1", 7, 90, 230.0, 1.0, 2.0, D(2024, 1, 1))], telemetry.FLAT_SCHEMA)
+    cols = ("file_path string, line_no long, element int, event_id string, truck_id long, speed_mph long, "
+            "engine_temp double, latitude double, longitude double, event_timestamp timestamp_ntz")
+    first = spark.createDataFrame([("f", 1, 0, "e2", 8, 50, 200.0, 3.0, 4.0, D(2024, 1, 2))], cols)
+    second = spark.createDataFrame([("g", 1, 0, "e2", 9, 55, 201.0, 3.0, 4.0, D(2024, 1, 3)),
+                                    ("g", 2, 0, "e1", 9, 10, 100.0, 3.0, 4.0, D(2024, 1, 3))], cols)
+    once = telemetry.upsert_telemetry(flat, first, D(2024, 4, 1))
+    twice = {r.event_id: r for r in telemetry.upsert_telemetry(once, second, D(2024, 4, 2)).collect()}
+    assert (twice["e2"].inserted_at, twice["e2"].updated_at) == (D(2024, 4, 1), D(2024, 4, 2))
+    assert (twice["e2"].truck_id, twice["e2"].speed_mph) == (8, 55)
+    assert (twice["e1"].inserted_at, twice["e1"].updated_at) == (None, D(2024, 4, 2))
+
+
+def test_deduplicate_keeps_first_or_last(spark):
+    from strata.operators.merge import deduplicate
+
+    df = spark.createDataFrame([("a", 1, "x"), ("a", 2, "y"), ("b", None, "z"), ("b", 3, "w")],
+                               "k string, seq long, v string")
+    last = {r.k: r.v for r in deduplicate(df, ["k"], ["seq"]).collect()}
+    first = {r.k: r.v for r in deduplicate(df, ["k"], ["seq"], keep="first").collect()}
+    assert last == {"a": "y", "b": "z"} and first == {"a": "x", "b": "w"}  # NULL orders last
+
+
+def test_parsing_spread_only_for_small_inputs(spark):
+    from strata.sources.tables import spread_for_parsing
+
+    slots = spark.sparkContext.defaultParallelism
+    small = spark.range(10).coalesce(1)
+    assert spread_for_parsing(small).rdd.getNumPartitions() == slots
+    large = spark.range(100).repartition(slots * 2)
+    assert spread_for_parsing(large) is large
