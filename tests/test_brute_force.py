@@ -79,3 +79,15 @@ def test_week_signature_features_match_rules(spark):
         expected.append((truck, week, sum(counts.values()), sum(coded.values()), len(coded), top))
     logs = spark.read.parquet(f"{data_dir('sf0.01')}/truck_logs.parquet")
     assert_same_rows(fleet.week_signature_features(logs).collect(), expected)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_event_dedup_keeps_last_arrival(spark, scale):
+    latest = {}
+    for f, n, line in sorted(_table(scale, "telemetry_files", "file_path, line_no, line")):
+        for element, doc in ref.documents(line) or []:
+            values, reason = ref.typed_document(doc)
+            if reason is None:
+                latest[values[0]] = tuple(values)  # later arrivals overwrite earlier ones
+    got = telemetry.run_telemetry_event_dedup(spark, data_dir(scale)).collect()
+    assert_same_rows(got, list(latest.values()))
