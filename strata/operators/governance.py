@@ -1,6 +1,6 @@
 """Row policies, column masks, sensitivity tags and salted hashing.
 
-Policies are DataFrame transforms resolved for one role on the driver: an exempt role is the
+Policies are DataFrame transforms resolved for one role in the Spark driver program: an exempt role is the
 identity, any other role is a semi join against a role mapping, so the role test folds to a
 constant and the join is the only work. They are not access control: anyone who can read the
 stored files bypasses them, so untrusted readers get a published extract instead.
