@@ -7,7 +7,7 @@ import pytest
 
 from strata.plans import fleet, landing, telemetry
 from strata.sources import csv
-from tests import reference_rules as ref
+from tests import rule_statements as ref
 from tests.conftest import assert_same_rows, data_dir
 
 
