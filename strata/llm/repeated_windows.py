@@ -27,12 +27,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.llm.sketch import repeat_sketch
 from strata.llm.spans import SpanHash, Texts, mixed, ranges, sliding_min, symbol_values, text_slices
 
 PLACE_BITS = np.uint64(24)
-BLOCK = 1 << 16
 MOST_WINDOWS = 1 << 21
-MOST_CELLS = 1 << 23
 SMALLEST_ID = -(1 << 63)
 
 
@@ -56,68 +55,6 @@ def _signatures(texts: Texts, words: tuple, first: np.ndarray, window: int, gram
     return sliding_min((grams >> PLACE_BITS << PLACE_BITS) | places, window - gram + 1)[first]
 
 
-def _cells(signatures: np.ndarray, cells: int) -> list[np.ndarray]:
-    """The sketch cell of each signature in both rows of the sketch."""
-    hashes = signatures >> PLACE_BITS
-    shift = np.uint64(64 - cells.bit_length() + 1)
-    return [(mixed(hashes + np.uint64(lane << 50)) >> shift).astype(np.int64) for lane in (1, 2)]
-
-
-def _sketch_rows(parts: list[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    lanes, blocks, once, twice = [], [], [], []
-    for lane in (0, 1):
-        cells, counts = np.unique(np.concatenate([p[lane] for p in parts]), return_counts=True)
-        block = cells // BLOCK
-        bounds = np.flatnonzero(np.diff(block, prepend=-1, append=-1)) if len(cells) else np.zeros(0, int)
-        low = (cells % BLOCK).astype(np.uint16)
-        for a, b in zip(bounds[:-1], bounds[1:]):
-            lanes.append(lane)
-            blocks.append(int(block[a]))
-            once.append(low[a:b].tobytes())
-            twice.append(low[a:b][counts[a:b] > 1].tobytes())
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(lanes, pa.int32()), pa.array(blocks, pa.int32()), pa.array(once, pa.binary()), pa.array(twice, pa.binary())],
-        names=["lane", "block", "once", "twice"])
-
-
-def repeated_cells(docs: DataFrame, text: str, window: int, gram: int, cells: int) -> np.ndarray:
-    """Two rows of ``cells`` bits: which sketch cells count more than one window place."""
-
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, held = [], 0
-        for texts in text_slices(batches, text):
-            first, _, _, words = _word_windows(texts, window)
-            found = _signatures(texts, words, first, window, gram)
-            if len(found):
-                parts.append(_cells(found[np.concatenate([[True], found[1:] != found[:-1]])], cells))
-                held += len(parts[-1][0])
-            if held >= MOST_CELLS:
-                yield from _sketch_rows(parts)
-                parts, held = [], 0
-        if parts:
-            yield from _sketch_rows(parts)
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merged: dict[tuple[int, int], np.ndarray] = {}
-        for batch in batches:
-            for row in batch.to_pylist():
-                seen = merged.setdefault((row["lane"], row["block"]), np.zeros(BLOCK, np.uint8))
-                once = np.frombuffer(row["once"], np.uint16)
-                seen[once] = np.minimum(seen[once] + 1, 2)
-                seen[np.frombuffer(row["twice"], np.uint16)] = 2
-        for (lane, block), seen in merged.items():
-            if (seen > 1).any():
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lane], pa.int32()), pa.array([block], pa.int32()), pa.array([np.packbits(seen > 1).tobytes()], pa.binary())],
-                    names=["lane", "block", "bits"])
-
-    partial = docs.select(text).mapInArrow(sketch, "lane int, block int, once binary, twice binary")
-    bits = np.zeros((2, cells // 8), np.uint8)
-    for row in partial.repartition("lane", "block").mapInArrow(merge, "lane int, block int, bits binary").toLocalIterator():
-        bits[row.lane, row.block * BLOCK // 8:(row.block + 1) * BLOCK // 8] = np.frombuffer(row.bits, np.uint8)
-    return bits
-
-
 def _settled(key: np.ndarray, place: np.ndarray, hashes: np.ndarray, more: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Masks over a task's windows: the first of its equal windows, and those after the first."""
     ids, rank = np.unique(key, return_inverse=True)
@@ -174,12 +111,13 @@ def remove_repeated_windows(spark: SparkSession, docs: DataFrame, window: int =
     """
     docs = docs.drop("n_words", "n_removed", "kept_text", "_key", "_cuts")
     docs = docs.withColumn("_key", F.coalesce(F.col(id_column).cast("long"), F.lit(SMALLEST_ID)))
-    hot = spark.sparkContext.broadcast(repeated_cells(docs, text_column, window, gram, cells))
 
-    def estimated(signatures: np.ndarray) -> np.ndarray:
-        bits = hot.value
-        return np.logical_and(*(bits[lane][cell >> 3] >> (7 - (cell & 7)).astype(np.uint8) & 1
-                                for lane, cell in enumerate(_cells(signatures, cells)))).astype(bool)
+    def places(texts: Texts) -> np.ndarray:
+        first, _, _, words = _word_windows(texts, window)
+        found = _signatures(texts, words, first, window, gram)
+        return found[np.flatnonzero(np.diff(found, prepend=~found[:1]))] >> PLACE_BITS
+
+    sketch = repeat_sketch(docs, text_column, places, cells)
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
@@ -187,7 +125,7 @@ def remove_repeated_windows(spark: SparkSession, docs: DataFrame, window: int =
             first, row, place, words = _word_windows(texts, window)
             if not len(first):
                 continue
-            likely = estimated(_signatures(texts, words, first, window, gram))
+            likely = sketch.may_repeat(_signatures(texts, words, first, window, gram) >> PLACE_BITS)
             first, row, place = first[likely], row[likely], place[likely]
             keys = np.asarray(texts.rows.column(texts.rows.schema.get_field_index("_key")))
             lanes = [SpanHash(mixed(SpanHash(symbol_values(lane)[texts.data]).of(*words[:2]))).of(first, first + window) for lane in (1, 2)]
