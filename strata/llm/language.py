@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.llm.spans import SpanHash, Texts, mixed, ranges, symbol_values, text_slices
 
@@ -170,9 +171,11 @@ def training_sample(docs: DataFrame, most_texts: int) -> tuple[list[str], list[s
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, learn_from: Column | None = None, most_texts: int = 60,
-                       id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang") -> DataFrame:
+                       id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang", with_rows: bool = False) -> DataFrame:
     """``id, lang_pred, score``: the language of each whole text and its mean probability over the words.
 
+    ``with_rows`` returns the input's columns instead of ``id`` (those named ``lang_pred`` or ``score`` are replaced).
+
     Learns from rows with a language for which ``learn_from`` holds (all by default); ids, labels and other
     columns play no part in a prediction. ``lang_pred`` is ``und``, with score 0, for NULL and empty texts,
     texts without a letter, and if there is nothing to learn from. An empty table gives an empty result.
@@ -182,7 +185,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, learn_from: Column
     model = spark.sparkContext.broadcast(fit(*training_sample(known, most_texts)))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in text_slices(batches):
+        for texts in text_slices(batches, text_column):
             found = model.value
             names = np.array(["und", *found.languages], object)
             best, score = np.zeros(len(texts), np.int64), np.zeros(len(texts))
@@ -195,10 +198,12 @@ def identify_languages(spark: SparkSession, docs: DataFrame, learn_from: Column
                 sums = np.diff(np.concatenate([np.zeros((1, each.shape[1])), np.cumsum(each, axis=0)])[firsts], axis=0)
                 mean = sums / np.maximum(np.diff(firsts), 1)[:, None]
                 best, score = np.where(letters, mean.argmax(axis=1) + 1, 0), np.where(letters, np.clip(mean.max(axis=1), 0, 1), 0)
-            yield pa.RecordBatch.from_arrays([texts.rows.column(0), pa.array(names[best], pa.string()), pa.array(score)], names=["id", "lang_pred", "score"])
+            own = [texts.rows.column(k) for k, name in enumerate(texts.rows.schema.names) if with_rows or name != text_column]
+            yield pa.RecordBatch.from_arrays([*own, pa.array(names[best], pa.string()), pa.array(score)], names=schema.names)
 
-    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    return rows.mapInArrow(predict, "id long, lang_pred string, score double")
+    rows = docs.drop("lang_pred", "score") if with_rows else docs.select(F.col(id_column).cast("long").alias("id"), text_column)
+    schema = T.StructType([f for f in rows.schema if with_rows or f.name != text_column]).add("lang_pred", "string").add("score", "double")
+    return rows.mapInArrow(predict, schema)
 
 
 def run_identified_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ most ``d`` shingles, a bound that follows from their sizes, and a shingle lies i
 ``d + agree`` filled classes they have the same whole prefix under at least ``agree`` of the orders. Only
 pairs that pass that many filters at once are compared, and no similar pair is lost.
 
-* The number of orders depends on a text's size step (powers of two); texts near the next step also take
+* The number of orders depends on a text's size step (each half as large again); texts near the next step also take
   that step's orders, so that every similar pair has orders in common. A text with too few filled classes
   takes further sets of orders until it has enough.
 * A count-min sketch drops prefixes that occur once, which most do.
@@ -19,6 +19,7 @@ pairs that pass that many filters at once are compared, and no similar pair is l
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,9 @@ from strata.llm.sketch import repeat_sketch
 from strata.llm.spans import SpanHash, Texts, mixed, ranges, symbol_values, text_slices
 
 
+TWO_FROM = 10  # sets of this size and more must agree under two orders, smaller ones under one
+
+
 def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of each row, ascending, and where each row's begin (one more than rows)."""
     starts, ends, firsts = texts.words()
@@ -46,18 +50,36 @@ def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     return found[new], np.searchsorted(row[new], np.arange(len(texts) + 1))
 
 
+@lru_cache
+def size_steps(percent: int) -> np.ndarray:
+    """Per size step: smallest and largest set, filled classes needed, and number of orders (hash classes).
+
+    Steps grow by half. The orders are as many as fill the needed classes for nearly every text that takes them.
+    """
+    if not 70 <= percent <= 100:
+        raise ValueError("prefix filters need a similarity of 70 to 100 percent")
+    steps, low = [(0, 0, 0, 1)], 1
+    while low < 1 << 40:
+        high = max(low, low * 3 // 2 - 1)
+        need = (100 - percent) * 2 * high // (100 + percent) + (2 if low >= TWO_FROM else 1)
+        least, classes = -(-percent * low // 100), need
+        while classes > 1 and classes * (1 - (1 - 1 / classes) ** least) < 1.06 * need:
+            classes = classes * 21 // 20 + 1
+        steps.append((low, high, need, classes))
+        low = high + 1
+    return np.array(steps, np.int64)
+
+
 def order_prefixes(found: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each text's whole prefix under each of its orders: row numbers and hashes."""
     n = np.diff(bounds)
-    step = np.zeros(len(n), np.int64)
-    step[n > 0] = np.frexp(n[n > 0].astype(float))[1]  # sizes from 2 ** (step - 1) to 2 ** step - 1
+    steps = size_steps(percent)
+    own_step = np.searchsorted(steps[:, 0], n, side="right") - 1
     all_rows, all_keys = [], []
     for up in (0, 1):
-        level = step + up
-        differ = (100 - percent) * 2 * ((1 << level) - 1) // (100 + percent)
-        agree = np.where(level > 3, 2, 1)
-        classes = (differ + agree) * 9 // 8 + (differ > 0)
-        rows = np.flatnonzero((n > 0) & ((up == 0) | (100 * n >= percent * (1 << step))))
+        level = own_step + up
+        low, _, need, classes = steps[level].T
+        rows = np.flatnonzero((n > 0) & ((up == 0) | (100 * n >= percent * low)))
         turn = 0
         while len(rows):
             base = np.concatenate([[0], np.cumsum(classes[rows])])
@@ -73,7 +95,7 @@ def order_prefixes(found: np.ndarray, bounds: np.ndarray, percent: int) -> tuple
             tag = (keys - base[owner]).astype(np.uint64) + (level[rows][owner].astype(np.uint64) << np.uint64(40))
             all_rows.append(rows[owner])
             all_keys.append(mixed(prefix[keys] + mixed(tag + salt)))
-            rows = rows[np.bincount(owner, minlength=len(rows)) < (differ + agree)[rows]]
+            rows = rows[np.bincount(owner, minlength=len(rows)) < need[rows]]
             turn += 1
     return np.concatenate(all_rows), np.concatenate(all_keys)
 
@@ -92,7 +114,8 @@ def similar_text_groups(spark: SparkSession, docs: DataFrame, shingle: int = 5,
     """``id, n_shingles, component``: every document with the smallest id it is linked to, also over others.
 
     A set holds the distinct ``shingle``-word sequences of the text with A-Z in lower case; a shorter text
-    is one sequence. Texts link when ``100 * common >= percent * all`` of their shingles. NULL, empty and
+    is one sequence. Texts link when ``100 * common >= percent * all`` of their shingles;
+    ``percent`` is 70 or more. NULL, empty and
     blank texts have no shingles and link with nothing, as do rows without an id. Rows that share an id are
     one document with the links of each. Other columns are ignored. An empty table gives an empty result.
     """
@@ -140,7 +163,7 @@ def similar_text_groups(spark: SparkSession, docs: DataFrame, shingle: int = 5,
     one, two = (open_.select("key", F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("component").alias(f"c_{x}")) for x in "ab")
     cross = (one.join(two, "key").where(f"c_a < c_b and 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
              .groupBy("a", "b").agg(F.count("*").alias("shared"), F.max(F.greatest("n_a", "n_b")).alias("n"))
-             .where("shared >= 2 or n < 8").select("a", "b"))
+             .where(f"shared >= 2 or n < {TWO_FROM}").select("a", "b"))
     parts = connected_components(links.union(_verified(cross, sets, percent)))
     return (every.groupBy("id").agg(F.max("n").alias("n_shingles")).join(parts, "id", "left")
             .select("id", "n_shingles", F.coalesce("component", "id").alias("component")))

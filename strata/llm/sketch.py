@@ -20,10 +20,22 @@ def _cells(hashes: np.ndarray, cells: int, lanes: int) -> list[np.ndarray]:
 
 
 class RepeatSketch:
-    """The merged sketch, reduced to one bit per cell (counted once at most, or more) and broadcast."""
+    """The merged sketch, reduced to one bit per cell (counted once at most, or more) and broadcast.
 
-    def __init__(self, bits, cells: int):
-        self.bits, self.cells = bits, cells
+    The few cells with large counts keep them, so that callers can split what is frequent.
+    """
+
+    def __init__(self, bits, cells: int, heavy):
+        self.bits, self.cells, self.heavy = bits, cells, heavy
+
+    def estimates(self, hashes: np.ndarray) -> np.ndarray:
+        """Upper bounds for the counts of frequent hashes, 0 for all others."""
+        cells, counts = self.heavy.value
+        if not len(cells):
+            return np.zeros(len(hashes), np.int64)
+        own = _cells(hashes, self.cells, 1)[0]
+        at = np.minimum(np.searchsorted(cells, own), len(cells) - 1)
+        return np.where(cells[at] == own, counts[at], 0)
 
     def may_repeat(self, hashes: np.ndarray) -> np.ndarray:
         """False only for hashes that were counted once at most."""
@@ -36,7 +48,7 @@ class RepeatSketch:
 
 def _partial(parts: list[list[np.ndarray]]) -> pa.RecordBatch:
     """A task's counts by block of cells: which cells it saw, and which of them more than once."""
-    lanes, blocks, once, twice = [], [], [], []
+    lanes, blocks, once, twice, times = [], [], [], [], []
     for lane in range(len(parts[0])):
         cells, counts = np.unique(np.concatenate([p[lane] for p in parts]), return_counts=True)
         block = cells // BLOCK
@@ -47,31 +59,34 @@ def _partial(parts: list[list[np.ndarray]]) -> pa.RecordBatch:
             blocks.append(int(block[a]))
             once.append(low[a:b].tobytes())
             twice.append(low[a:b][counts[a:b] > 1].tobytes())
+            times.append(counts[a:b][counts[a:b] > 1].astype(np.uint32).tobytes())
     return pa.RecordBatch.from_arrays(
-        [pa.array(lanes, pa.int32()), pa.array(blocks, pa.int32()), pa.array(once, pa.binary()), pa.array(twice, pa.binary())],
-        names=["lane", "block", "once", "twice"])
+        [pa.array(lanes, pa.int32()), pa.array(blocks, pa.int32()), *(pa.array(x, pa.binary()) for x in (once, twice, times))],
+        names=["lane", "block", "once", "twice", "times"])
 
 
-def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merged(batches: Iterator[pa.RecordBatch], frequent: int) -> Iterator[pa.RecordBatch]:
     counts: dict[tuple[int, int], np.ndarray] = {}
     for batch in batches:
         for row in batch.to_pylist():
-            seen = counts.setdefault((row["lane"], row["block"]), np.zeros(BLOCK, np.uint8))
-            once = np.frombuffer(row["once"], np.uint16)
-            seen[once] = np.minimum(seen[once] + 1, 2)
-            seen[np.frombuffer(row["twice"], np.uint16)] = 2
+            seen = counts.setdefault((row["lane"], row["block"]), np.zeros(BLOCK, np.uint32))
+            seen[np.frombuffer(row["once"], np.uint16)] += 1
+            seen[np.frombuffer(row["twice"], np.uint16)] += np.frombuffer(row["times"], np.uint32) - 1
     for (lane, block), seen in counts.items():
         if (seen > 1).any():
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lane], pa.int32()), pa.array([block], pa.int32()), pa.array([np.packbits(seen > 1).tobytes()], pa.binary())],
-                names=["lane", "block", "bits"])
+            heavy = np.flatnonzero(seen >= frequent)
+            found = [np.packbits(seen > 1), heavy.astype(np.uint16), seen[heavy]]
+            yield pa.RecordBatch.from_arrays([pa.array([lane], pa.int32()), pa.array([block], pa.int32()), *(pa.array([x.tobytes()], pa.binary()) for x in found)],
+                                             names=["lane", "block", "bits", "heavy", "counts"])
 
 
-def repeat_sketch(docs: DataFrame, text: str, hashes: Callable[[Texts], np.ndarray], cells: int = 1 << 27, lanes: int = 2) -> RepeatSketch:
+def repeat_sketch(docs: DataFrame, text: str, hashes: Callable[[Texts], np.ndarray], cells: int = 1 << 27, lanes: int = 2,
+                  frequent: int = 4096) -> RepeatSketch:
     """Count ``hashes(texts)`` over all rows: task sketches are merged cell by cell, then broadcast.
 
     The driver and each worker hold ``lanes * cells / 8`` bytes, whatever the corpus holds. A cell counts
     every hash that falls on it, so a repeated hash is never missed; a fuller sketch has more false alarms.
+    Counts of ``frequent`` and more are kept: at most one for as many counted hashes.
     """
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,8 +102,15 @@ def repeat_sketch(docs: DataFrame, text: str, hashes: Callable[[Texts], np.ndarr
         if parts:
             yield _partial(parts)
 
-    counted = docs.select(text).mapInArrow(partial, "lane int, block int, once binary, twice binary")
+    counted = docs.select(text).mapInArrow(partial, "lane int, block int, once binary, twice binary, times binary")
+    counted = counted.repartition(64, "lane", "block").mapInArrow(lambda found: _merged(found, frequent), "lane int, block int, bits binary, heavy binary, counts binary")
     bits = np.zeros((lanes, cells // 8), np.uint8)
-    for row in counted.repartition("lane", "block").mapInArrow(_merged, "lane int, block int, bits binary").collect():
+    heavy = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    for row in counted.collect():
         bits[row.lane, row.block * BLOCK // 8:(row.block + 1) * BLOCK // 8] = np.frombuffer(row.bits, np.uint8)
-    return RepeatSketch(docs.sparkSession.sparkContext.broadcast(bits), cells)
+        if row.lane == 0:
+            heavy.append((row.block * BLOCK + np.frombuffer(row.heavy, np.uint16).astype(np.int64), np.frombuffer(row.counts, np.uint32).astype(np.int64)))
+    found, counts = (np.concatenate(x) for x in zip(*heavy))
+    order = np.argsort(found)
+    send = docs.sparkSession.sparkContext.broadcast
+    return RepeatSketch(send(bits), cells, send((found[order], counts[order])))
