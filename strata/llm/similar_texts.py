@@ -11,6 +11,7 @@ pairs that pass that many filters at once are compared, and no similar pair is l
   takes further sets of orders until it has enough.
 * A count-min sketch drops prefixes that occur once, which most do.
 * Equal sets are joined first and go on as one.
+* Whole sets are spelled out only for texts that share enough prefixes with others.
 * Within a shared prefix each text is compared with the smallest id only. Texts that this links need no
   further comparison among themselves; only pairs from different components follow, so groups of near
   copies are not expanded into all pairs.
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components, stored
-from strata.llm.sketch import repeat_sketch
+from strata.llm.sketch import id_sketch, repeat_sketch
 from strata.llm.spans import SpanHash, Texts, mixed, ranges, symbol_values, text_slices
 
 
@@ -100,6 +101,10 @@ def order_prefixes(found: np.ndarray, bounds: np.ndarray, percent: int) -> tuple
     return np.concatenate(all_rows), np.concatenate(all_keys)
 
 
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(values.view(np.int64)))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose shingle sets are similar enough."""
     one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("one"))
@@ -124,7 +129,7 @@ def similar_text_groups(spark: SparkSession, docs: DataFrame, shingle: int = 5,
     def prefixes(texts: Texts) -> np.ndarray:
         return order_prefixes(*shingle_sets(texts, shingle), percent)[1]
 
-    sketch = repeat_sketch(docs, "text", prefixes, cells, lanes=1)
+    sketch = repeat_sketch(docs, "text", prefixes, cells)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in text_slices(batches):
@@ -134,30 +139,39 @@ def similar_text_groups(spark: SparkSession, docs: DataFrame, shingle: int = 5,
             rows, keys = rows[likely], keys[likely]
             order = np.argsort(rows, kind="stable")
             each = np.bincount(rows, minlength=len(texts))
-            n = np.diff(bounds)
             sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(found + np.uint64(k)))]) for k in (1, 2)]
-            kept = np.where(each > 0, n, 0)
-            lists = [pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(size)]), pa.int32()), pa.array(values.view(np.int64)))
-                     for size, values in ((each, keys[order]), (kept, found[ranges(bounds[:-1], kept)]))]
             yield pa.RecordBatch.from_arrays(
-                [texts.rows.column(texts.rows.schema.get_field_index("id")), pa.array(n),
-                 *(pa.array((s[bounds[1:]] - s[bounds[:-1]]).view(np.int64)) for s in sums), *lists],
-                names=["id", "n", "h1", "h2", "keys", "shingles"])
+                [texts.rows.column(texts.rows.schema.get_field_index("id")), pa.array(np.diff(bounds)),
+                 *(pa.array((s[bounds[1:]] - s[bounds[:-1]]).view(np.int64)) for s in sums), _lists(keys[order], each)],
+                names=["id", "n", "h1", "h2", "keys"])
 
-    every = stored(docs.mapInArrow(describe, "id long, n long, h1 long, h2 long, keys array<long>, shingles array<long>"), "shingle-sets")
+    every = stored(docs.mapInArrow(describe, "id long, n long, h1 long, h2 long, keys array<long>"), "shingle-sets")
     live = every.where("id is not null and size(keys) > 0")
     same = ["n", "h1", "h2"]
     equal = live.groupBy(*same).agg(F.min("id").alias("a"))
     copies = live.select("id", *same).join(equal, same).select("a", F.col("id").alias("b")).where("a < b")
-    sets = live.join(equal.select(F.col("a").alias("id")), "id", "left_semi")
-
-    filters = stored(sets.select("id", "n", F.explode("keys").alias("key")), "prefixes")
+    filters = live.join(equal.select(F.col("a").alias("id")), "id", "left_semi").select("id", "n", F.explode("keys").alias("key"))
     pivots = filters.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last").select("key", "a")
-    stars = filters.join(pivots, "key").where("id > a").select("a", F.col("id").alias("b")).distinct()
+    shared = stored(filters.join(pivots, "key"), "prefixes")
+
+    several = shared.groupBy("id").agg(F.count("*").alias("filters"), F.max("n").alias("n")).where(f"filters >= 2 or n < {TWO_FROM}").select("id")
+    wanted = id_sketch(several)
+
+    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = np.asarray(batch.column(0)).view(np.uint64)
+            rows = batch.filter(pa.array(wanted.may_repeat(mixed(ids))))
+            for texts in text_slices(iter([rows])):
+                found, bounds = shingle_sets(texts, shingle)
+                yield pa.RecordBatch.from_arrays([texts.rows.column(0), _lists(found, np.diff(bounds))], names=["id", "shingles"])
+
+    spelled = docs.where("id is not null").mapInArrow(spell_out, "id long, shingles array<long>")
+    sets = stored(spelled, "shingles")
+    stars = shared.where("id > a").select("a", F.col("id").alias("b")).distinct()
     links = stored(_verified(stars, sets, percent).union(copies), "links")
     parts = connected_components(links)
 
-    placed = filters.join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    placed = shared.drop("a").join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed_keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
     open_ = stored(placed.join(mixed_keys, "key", "left_semi"), "open-prefixes")
     one, two = (open_.select("key", F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("component").alias(f"c_{x}")) for x in "ab")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from strata.llm.spans import Texts, mixed, text_slices
 
 BLOCK = 1 << 16
+PARTIAL = "lane int, block int, once binary, twice binary, times binary"
 MOST_CELLS = 1 << 23
 
 
@@ -65,7 +66,7 @@ def _partial(parts: list[list[np.ndarray]]) -> pa.RecordBatch:
         names=["lane", "block", "once", "twice", "times"])
 
 
-def _merged(batches: Iterator[pa.RecordBatch], frequent: int) -> Iterator[pa.RecordBatch]:
+def _merged(batches: Iterator[pa.RecordBatch], least: int, frequent: int) -> Iterator[pa.RecordBatch]:
     counts: dict[tuple[int, int], np.ndarray] = {}
     for batch in batches:
         for row in batch.to_pylist():
@@ -73,9 +74,9 @@ def _merged(batches: Iterator[pa.RecordBatch], frequent: int) -> Iterator[pa.Rec
             seen[np.frombuffer(row["once"], np.uint16)] += 1
             seen[np.frombuffer(row["twice"], np.uint16)] += np.frombuffer(row["times"], np.uint32) - 1
     for (lane, block), seen in counts.items():
-        if (seen > 1).any():
+        if (seen >= least).any():
             heavy = np.flatnonzero(seen >= frequent)
-            found = [np.packbits(seen > 1), heavy.astype(np.uint16), seen[heavy]]
+            found = [np.packbits(seen >= least), heavy.astype(np.uint16), seen[heavy]]
             yield pa.RecordBatch.from_arrays([pa.array([lane], pa.int32()), pa.array([block], pa.int32()), *(pa.array([x.tobytes()], pa.binary()) for x in found)],
                                              names=["lane", "block", "bits", "heavy", "counts"])
 
@@ -102,8 +103,12 @@ def repeat_sketch(docs: DataFrame, text: str, hashes: Callable[[Texts], np.ndarr
         if parts:
             yield _partial(parts)
 
-    counted = docs.select(text).mapInArrow(partial, "lane int, block int, once binary, twice binary, times binary")
-    counted = counted.repartition(64, "lane", "block").mapInArrow(lambda found: _merged(found, frequent), "lane int, block int, bits binary, heavy binary, counts binary")
+    return _broadcast(docs.select(text).mapInArrow(partial, PARTIAL), lanes, cells, 2, frequent)
+
+
+def _broadcast(counted: DataFrame, lanes: int, cells: int, least: int, frequent: int) -> RepeatSketch:
+    """Merge the task sketches ``counted`` and send out which cells count ``least`` or more."""
+    counted = counted.repartition(64, "lane", "block").mapInArrow(lambda found: _merged(found, least, frequent), "lane int, block int, bits binary, heavy binary, counts binary")
     bits = np.zeros((lanes, cells // 8), np.uint8)
     heavy = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
     for row in counted.collect():
@@ -112,5 +117,15 @@ def repeat_sketch(docs: DataFrame, text: str, hashes: Callable[[Texts], np.ndarr
             heavy.append((row.block * BLOCK + np.frombuffer(row.heavy, np.uint16).astype(np.int64), np.frombuffer(row.counts, np.uint32).astype(np.int64)))
     found, counts = (np.concatenate(x) for x in zip(*heavy))
     order = np.argsort(found)
-    send = docs.sparkSession.sparkContext.broadcast
+    send = counted.sparkSession.sparkContext.broadcast
     return RepeatSketch(send(bits), cells, send((found[order], counts[order])))
+
+
+def id_sketch(ids: DataFrame, cells: int = 1 << 27) -> RepeatSketch:
+    """A sketch whose ``may_repeat(mixed(id))`` is true for every id in the first column of ``ids``, and for few others."""
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _partial([_cells(mixed(np.asarray(batch.column(0)).view(np.uint64)), cells, 1)])
+
+    return _broadcast(ids.mapInArrow(partial, PARTIAL), 1, cells, 1, 1 << 31)
