@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +27,14 @@ from strata.llm.components import stored
 from strata.llm.spans import SpanHash, ranges, symbol_values, text_slices
 
 VOCABULARY = "word_bpe_49k.json"
-MOST_WORDS = 1 << 20
+MOST_WORDS = 1 << 21
 
 
 class WordTokenizer:
-    """Token ids of whole texts from those of their words, each distinct word encoded once per task.
+    """Token ids of whole texts from those of their words, each distinct word encoded once.
 
-    For vocabularies whose tokens never cross white space.
+    For vocabularies whose tokens never cross white space. A Python worker keeps its tokenizer and the words
+    it has seen for its next tasks.
     """
 
     def __init__(self, path: str):
@@ -50,12 +52,11 @@ class WordTokenizer:
         found = [e.ids for e in self.model.encode_batch_fast(words, add_special_tokens=False)]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum()))
-        slots = np.arange(len(self.starts) - 1, len(self.starts) - 1 + len(found))
+        at = np.searchsorted(self.known, hashes)
+        self.known = np.insert(self.known, at, hashes)
+        self.slots = np.insert(self.slots, at, np.arange(len(self.starts) - 1, len(self.starts) - 1 + len(found)))
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
         self.ids = np.concatenate([self.ids, flat])
-        known, slots = np.concatenate([self.known, hashes]), np.concatenate([self.slots, slots])
-        order = np.argsort(known, kind="stable")
-        self.known, self.slots = known[order], slots[order]
 
     def encode(self, texts) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all rows, one after the other, and where each row's begin (one more than rows)."""
@@ -80,15 +81,17 @@ class WordTokenizer:
         return self.ids[ranges(self.starts[slots], sizes)], bounds[firsts]
 
 
+word_tokenizer = lru_cache(maxsize=1)(WordTokenizer)
+
+
 def tokenized_pieces(docs: DataFrame, vocabulary: str, length: int, end_id: int, with_ids: bool) -> DataFrame:
     """``id, piece, start, length, ids_crc32`` (and ``ids``) for each piece of each document of ``id, text``."""
     import zlib
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        model = None
-        for texts in text_slices(batches):
-            model = model or WordTokenizer(vocabulary)
+        for texts in text_slices(batches, size=1 << 22):
+            model = word_tokenizer(vocabulary)
             ids, bounds = model.encode(texts)
             full = np.full(len(ids) + len(texts), end_id, np.uint32)
             own = bounds + np.arange(len(bounds))
