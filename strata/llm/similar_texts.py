@@ -1,14 +1,11 @@
 """Groups of texts whose sets of word shingles have a Jaccard similarity of at least ``percent`` / 100.
 
-Candidates come from prefix filters under many global token orders. Order ``c`` puts the shingles of hash
-class ``c`` first, and a text's prefix under it is all it has of that class. Two similar texts differ in at
-most ``d`` shingles, a bound that follows from their sizes, and a shingle lies in one class only. So with
-``d + agree`` filled classes they have the same whole prefix under at least ``agree`` of the orders. Only
-pairs that pass that many filters at once are compared, and no similar pair is lost.
-
-* The number of orders depends on a text's size step (each half as large again); texts near the next step also take
-  that step's orders, so that every similar pair has orders in common. A text with too few filled classes
-  takes further sets of orders until it has enough.
+Candidates come from prefix filters under several global token orders. Each order sorts the shingles of a text
+by a hash of its own, those that are common in the corpus last. Similar texts lack few of each other's shingles,
+so the first few (a share of the text's size) of both have one in common, under every order. Only pairs that
+pass the filters of all orders are compared, and no similar pair is lost.
+
+* Which shingles count as common only steers the orders. Any choice gives the same groups.
 * A count-min sketch drops prefixes that occur once, which most do.
 * Equal sets are joined first and go on as one.
 * Whole sets are spelled out only for texts that share enough prefixes with others.
@@ -20,7 +17,6 @@ pairs that pass that many filters at once are compared, and no similar pair is l
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +28,7 @@ from strata.llm.sketch import id_sketch, repeat_sketch
 from strata.llm.spans import SpanHash, Texts, mixed, ranges, symbol_values, text_slices
 
 
-TWO_FROM = 10  # sets of this size and more must agree under two orders, smaller ones under one
+ORDERS = 2
 
 
 def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -51,54 +47,44 @@ def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     return found[new], np.searchsorted(row[new], np.arange(len(texts) + 1))
 
 
-@lru_cache
-def size_steps(percent: int) -> np.ndarray:
-    """Per size step: smallest and largest set, filled classes needed, and number of orders (hash classes).
+def common_shingles(docs: DataFrame, shingle: int, least: int = 4, most: int = 1 << 20) -> np.ndarray:
+    """Shingles that ``least`` texts of some task share, ascending; the ``most`` frequent ones if there are more."""
 
-    Steps grow by half. The orders are as many as fill the needed classes for nearly every text that takes them.
-    """
-    if not 70 <= percent <= 100:
-        raise ValueError("prefix filters need a similarity of 70 to 100 percent")
-    steps, low = [(0, 0, 0, 1)], 1
-    while low < 1 << 40:
-        high = max(low, low * 3 // 2 - 1)
-        need = (100 - percent) * 2 * high // (100 + percent) + (2 if low >= TWO_FROM else 1)
-        least, classes = -(-percent * low // 100), need
-        while classes > 1 and classes * (1 - (1 - 1 / classes) ** least) < 1.06 * need:
-            classes = classes * 21 // 20 + 1
-        steps.append((low, high, need, classes))
-        low = high + 1
-    return np.array(steps, np.int64)
-
-
-def order_prefixes(found: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each text's whole prefix under each of its orders: row numbers and hashes."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+
+        def frequent() -> pa.RecordBatch:
+            each, times = np.unique(np.concatenate(held), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(each[times >= least].view(np.int64)), pa.array(times[times >= least])], names=["hash", "n"])
+
+        for texts in text_slices(batches):
+            held.append(shingle_sets(texts, shingle)[0])
+            if sum(map(len, held)) > 1 << 22:
+                yield frequent()
+                held.clear()
+        if held:
+            yield frequent()
+
+    found = docs.select("text").mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    rows = found.orderBy(F.desc("n"), "hash").limit(most).select("hash").toArrow()
+    return np.sort(np.asarray(rows.column(0).combine_chunks()).view(np.uint64))
+
+
+def order_prefixes(found: np.ndarray, bounds: np.ndarray, percent: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first shingles of each text under each order: row numbers and hashes (the lowest bits tell the order)."""
     n = np.diff(bounds)
-    steps = size_steps(percent)
-    own_step = np.searchsorted(steps[:, 0], n, side="right") - 1
-    all_rows, all_keys = [], []
-    for up in (0, 1):
-        level = own_step + up
-        low, _, need, classes = steps[level].T
-        rows = np.flatnonzero((n > 0) & ((up == 0) | (100 * n >= percent * low)))
-        turn = 0
-        while len(rows):
-            base = np.concatenate([[0], np.cumsum(classes[rows])])
-            at = ranges(bounds[rows], n[rows])
-            own = np.repeat(np.arange(len(rows)), n[rows])
-            salt = np.uint64(turn + 1) * np.uint64(0xD1B54A32D192ED03)
-            which = base[own] + (mixed(found[at] + salt) % classes[rows][own].astype(np.uint64)).astype(np.int64)
-            prefix = np.zeros(base[-1], np.uint64)
-            np.add.at(prefix, which, mixed(found[at] ^ salt))
-            filled = np.bincount(which, minlength=base[-1]) > 0
-            keys = np.flatnonzero(filled)
-            owner = np.searchsorted(base, keys, side="right") - 1
-            tag = (keys - base[owner]).astype(np.uint64) + (level[rows][owner].astype(np.uint64) << np.uint64(40))
-            all_rows.append(rows[owner])
-            all_keys.append(mixed(prefix[keys] + mixed(tag + salt)))
-            rows = rows[np.bincount(owner, minlength=len(rows)) < need[rows]]
-            turn += 1
-    return np.concatenate(all_rows), np.concatenate(all_keys)
+    row = np.repeat(np.arange(len(n)), n)
+    last = np.zeros(len(found), bool)
+    if len(common):
+        last = common[np.minimum(np.searchsorted(common, found), len(common) - 1)] == found
+    size = np.where(n > 0, n - -(-percent * n // 100) + 1, 0)
+    rows, keys = [], []
+    for turn in range(ORDERS):
+        place = (mixed(found + np.uint64(turn + 1)) >> np.uint64(1)) | (last.astype(np.uint64) << np.uint64(63))
+        first = np.lexsort((place, row))[ranges(bounds[:-1], size)]
+        rows.append(row[first])
+        keys.append(mixed(found[first]) // np.uint64(ORDERS) * np.uint64(ORDERS) + np.uint64(turn))
+    return np.concatenate(rows), np.concatenate(keys)
 
 
 def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
@@ -119,22 +105,23 @@ def similar_text_groups(spark: SparkSession, docs: DataFrame, shingle: int = 5,
     """``id, n_shingles, component``: every document with the smallest id it is linked to, also over others.
 
     A set holds the distinct ``shingle``-word sequences of the text with A-Z in lower case; a shorter text
-    is one sequence. Texts link when ``100 * common >= percent * all`` of their shingles;
-    ``percent`` is 70 or more. NULL, empty and
+    is one sequence. Texts link when ``100 * common >= percent * all`` of their shingles. NULL, empty and
     blank texts have no shingles and link with nothing, as do rows without an id. Rows that share an id are
     one document with the links of each. Other columns are ignored. An empty table gives an empty result.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
 
+    common = spark.sparkContext.broadcast(common_shingles(docs, shingle))
+
     def prefixes(texts: Texts) -> np.ndarray:
-        return order_prefixes(*shingle_sets(texts, shingle), percent)[1]
+        return order_prefixes(*shingle_sets(texts, shingle), percent, common.value)[1]
 
     sketch = repeat_sketch(docs, "text", prefixes, cells)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in text_slices(batches):
             found, bounds = shingle_sets(texts, shingle)
-            rows, keys = order_prefixes(found, bounds, percent)
+            rows, keys = order_prefixes(found, bounds, percent, common.value)
             likely = sketch.may_repeat(keys)
             rows, keys = rows[likely], keys[likely]
             order = np.argsort(rows, kind="stable")
@@ -154,7 +141,8 @@ def similar_text_groups(spark: SparkSession, docs: DataFrame, shingle: int = 5,
     pivots = filters.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last").select("key", "a")
     shared = stored(filters.join(pivots, "key"), "prefixes")
 
-    several = shared.groupBy("id").agg(F.count("*").alias("filters"), F.max("n").alias("n")).where(f"filters >= 2 or n < {TWO_FROM}").select("id")
+    every_order = F.count_distinct(F.pmod("key", F.lit(ORDERS))) == ORDERS
+    several = shared.groupBy("id").agg(every_order.alias("pass")).where("pass").select("id")
     wanted = id_sketch(several)
 
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,8 +164,7 @@ def similar_text_groups(spark: SparkSession, docs: DataFrame, shingle: int = 5,
     open_ = stored(placed.join(mixed_keys, "key", "left_semi"), "open-prefixes")
     one, two = (open_.select("key", F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("component").alias(f"c_{x}")) for x in "ab")
     cross = (one.join(two, "key").where(f"c_a < c_b and 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
-             .groupBy("a", "b").agg(F.count("*").alias("shared"), F.max(F.greatest("n_a", "n_b")).alias("n"))
-             .where(f"shared >= 2 or n < {TWO_FROM}").select("a", "b"))
+             .groupBy("a", "b").agg(every_order.alias("pass")).where("pass").select("a", "b"))
     parts = connected_components(links.union(_verified(cross, sets, percent)))
     return (every.groupBy("id").agg(F.max("n").alias("n_shingles")).join(parts, "id", "left")
             .select("id", "n_shingles", F.coalesce("component", "id").alias("component")))
