@@ -81,7 +81,10 @@ class WordTokenizer:
         return self.ids[ranges(self.starts[slots], sizes)], bounds[firsts]
 
 
-word_tokenizer = lru_cache(maxsize=1)(WordTokenizer)
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The worker's own tokenizer for the vocabulary file ``path``."""
+    return WordTokenizer(path)
 
 
 def tokenized_pieces(docs: DataFrame, vocabulary: str, length: int, end_id: int, with_ids: bool) -> DataFrame:
