@@ -1,7 +1,8 @@
 """Scoring rows with a model the caller supplies.
 
-The model runs in Python workers over Arrow batches (``mapInPandas``): it is built once per task
-from a factory, then called on whole batches of feature rows, never row by row.
+The model runs in Python workers over Arrow batches (an iterator ``pandas_udf``): it is built once per task
+from a factory, then called on whole batches of feature rows, never row by row. Only the features pass through
+Python, so other columns keep their exact values.
 """
 
 from __future__ import annotations
@@ -10,7 +11,8 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 Predict = Callable[[pd.DataFrame], "pd.Series"]
 
@@ -19,16 +21,14 @@ def score_batches(df: DataFrame, features: Sequence[str], model_factory: Callabl
                   score_col: str = "score") -> DataFrame:
     """Add ``score_col`` (double) to every row of ``df``: ``model_factory()`` gives a function from a
     pandas frame of ``features`` to one score per row."""
-    out_schema = StructType(list(df.schema.fields) + [StructField(score_col, DoubleType())])
-    feature_cols = list(features)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf(DoubleType())
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
         predict = model_factory()
         for batch in batches:
-            scores = pd.Series(predict(batch[feature_cols]), index=batch.index, dtype="float64")
-            yield batch.assign(**{score_col: scores})
+            yield pd.Series(predict(batch), index=batch.index, dtype="float64")
 
-    return df.mapInPandas(run, out_schema)
+    return df.withColumn(score_col, score(F.struct(*features)))
 
 
 class OverheatShareModel:

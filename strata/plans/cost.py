@@ -37,7 +37,7 @@ def run_account_budget_alerts(spark: SparkSession, tables_dir: str, quota: int =
     Credits are summed per hour first, so the month-wide running sum sees one row per hour.
     """
     hourly = (read_table(spark, tables_dir, "warehouse_metering")
-              .groupBy(F.date_trunc("hour", "start_time").cast("timestamp_ntz").alias("start_time"))
+              .groupBy(F.window("start_time", "1 hour")["start"].alias("start_time"))  # keeps wall time in any session zone
               .agg(F.sum("credits_used").alias("credits_used")))
     running = running_total(hourly, [], "start_time", "start_time", "credits_used")
     return first_crossings(running, [], quota, "start_time", None).select(

@@ -96,11 +96,6 @@ def recall_receipt(at_risk: DataFrame) -> DataFrame:
         .alias("message"))
 
 
-def log_signatures(logs: DataFrame) -> DataFrame:
-    """Signature of every truck log line (see :func:`strata.functions.anomaly_signature`)."""
-    return logs.select("log_id", "truck_id", anomaly_signature(F.col("log_text")).alias("signature"))
-
-
 # ---------------------------------------------------------------------------------------------
 # Jobs over stored tables
 # ---------------------------------------------------------------------------------------------

@@ -63,12 +63,6 @@ def refresh_fleet_rollups(daily: DataFrame, weekly: DataFrame, before: DataFrame
     return new_daily, refresh_weekly(weekly, new_daily, changed)
 
 
-def refresh_store_daily(daily: DataFrame, new_sales: DataFrame) -> DataFrame:
-    """Fold the rollup of newly arrived raw sales into the store-day rollup."""
-    return combine_additive(daily, sales.store_daily(new_sales), sales.DAILY_KEYS,
-                            ["daily_txn_count", "daily_units_sold", "daily_revenue"])
-
-
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     before = read_table(spark, tables_dir, "truck_telemetry")
     return before, telemetry.accepted_batch(spark, tables_dir)

@@ -87,7 +87,7 @@ def performance_receipt(daily_visible: DataFrame, max_records: int = DEFAULT_MAX
     only that row leaves the executors.
     """
     best = high_revenue_days(daily_visible).orderBy(*_best_first()).limit(min(max_records, 1))
-    text = F.concat(F.lit(REPORT_PREFIX), F.col("store_id").cast("string"),
+    text = F.concat(F.lit(REPORT_PREFIX), F.coalesce(F.col("store_id").cast("string"), F.lit("None")),
                     F.lit(" with Revenue: "), F.col("daily_revenue").cast("decimal(38,2)").cast("string"))
     return best.agg(F.coalesce(F.first(text, ignorenulls=True), F.lit(REPORT_NONE_MESSAGE)).alias("message"))
 

@@ -10,11 +10,29 @@ with ``MERGE`` support removes both limits.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+_staged_here: set[str] = set()
+
+
+def new_batch_tag(name: str) -> str:
+    """A batch name that no other batch has, for jobs that are not given one."""
+    return f"{name}-{uuid.uuid4().hex}"
+
+
+def stream_batch_tag(spark: SparkSession, name: str, batch_id: int) -> str:
+    """The name of a micro-batch: the same when it is replayed, another for any other stream or checkpoint.
+
+    The query id is kept in the stream's checkpoint. Call this inside ``foreachBatch``.
+    """
+    return f"{name}-{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id:010d}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (through Hadoop's FileSystem API)."""
     jvm = spark.sparkContext._jvm
@@ -33,9 +51,21 @@ def stage(spark: SparkSession, df_factory, path: str) -> DataFrame:
     and return a scan of the staged rows."""
     if not path_exists(spark, f"{path}/_SUCCESS"):
         df_factory().write.mode("overwrite").parquet(path)
+        _staged_here.add(path)
     return spark.read.parquet(path)
 
 
+def drop_staged(spark: SparkSession, table: str, batch_tag: str) -> None:
+    """Remove what this process staged for a batch, once nothing reads it any more.
+
+    Folders that an earlier process left behind stay; they are hidden from readers.
+    """
+    for path in [p for p in _staged_here if p.startswith(staging_path(table, batch_tag, ""))]:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        _staged_here.discard(path)
+
+
 def clustered(df: DataFrame, partition_col: str) -> DataFrame:
     """Cluster rows by ``partition_col`` before a partitioned write (``REBALANCE`` hint): each
     partition value is written by few tasks instead of every task, and adaptive execution splits a
@@ -44,8 +74,9 @@ def clustered(df: DataFrame, partition_col: str) -> DataFrame:
 
 
 def write_partitioned(df: DataFrame, table: str, partition_col: str) -> None:
-    """Create or replace ``table`` partitioned by ``partition_col``."""
-    clustered(df, partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(table)
+    """Create or replace the whole of ``table``, partitioned by ``partition_col``."""
+    (clustered(df, partition_col).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(partition_col).parquet(table))
 
 
 def replace_partitions(staged: DataFrame, table: str, partition_col: str) -> None:

@@ -14,24 +14,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """Cast and order ``df``'s columns to ``schema`` (by name), keeping field metadata."""
-    return df.to(schema)
-
-
-def write_table(df: DataFrame, path: str, mode: str = "append",
-                partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as a Parquet table at ``path``.
-
-    ``mode='overwrite'`` with the session's dynamic partition overwrite replaces only the partitions
-    present in ``df``; ``append`` adds files.
-    """
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def publish_extract(df: DataFrame, columns: list[str], predicate, path: str) -> DataFrame:
     """Write a separate copy holding only the allowed rows and columns, and return a scan of it.
 
@@ -67,17 +49,3 @@ def read_batches(spark: SparkSession, table: str, schema: StructType,
     if exclude_batch is not None:
         df = df.where(F.col("batch") != F.lit(exclude_batch))
     return df.select(*schema.fieldNames())
-
-
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Spread a small input over all task slots before CPU-heavy parsing.
-
-    A table stored as one or a few Parquet row groups is scanned by as many tasks, which leaves the
-    other slots idle while documents are parsed. Only when the scan has fewer partitions than the
-    session's default parallelism are the rows dealt round-robin over that many partitions; large
-    inputs already arrive in many splits and are returned untouched (no extra shuffle).
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots)

@@ -19,7 +19,7 @@ from pyspark.sql.types import DateType, DecimalType, LongType, StringType, Struc
 from strata.operators.refresh import combine_additive
 from strata.plans import sales
 from strata.sources.csv import RAW_SALES_SCHEMA
-from strata.sources.storage import (match_partitions, path_exists, replace_partitions, stage, staging_path,
+from strata.sources.storage import (drop_staged, match_partitions, path_exists, replace_partitions, stage, staging_path,
                                    write_partitioned)
 from strata.sources.tables import batch_path, write_batch
 
@@ -77,6 +77,7 @@ def fold_new_batches(spark: SparkSession, raw_table: str, daily_table: str, tags
     fold_sales(spark, daily_table, new_sales, refresh_tag)
     write_batch(spark.createDataFrame([(t,) for t in pending], FOLDED_SCHEMA),
                 f"{daily_table.rstrip('/')}/_folded", refresh_tag)
+    drop_staged(spark, daily_table, refresh_tag)
     return pending
 
 

@@ -240,13 +240,3 @@ def test_deduplicate_keeps_first_or_last(spark):
     last = {r.k: r.v for r in deduplicate(df, ["k"], ["seq"]).collect()}
     first = {r.k: r.v for r in deduplicate(df, ["k"], ["seq"], keep="first").collect()}
     assert last == {"a": "y", "b": "z"} and first == {"a": "x", "b": "w"}  # NULL orders last
-
-
-def test_parsing_spread_only_for_small_inputs(spark):
-    from strata.sources.tables import spread_for_parsing
-
-    slots = spark.sparkContext.defaultParallelism
-    small = spark.range(10).coalesce(1)
-    assert spread_for_parsing(small).rdd.getNumPartitions() == slots
-    large = spark.range(100).repartition(slots * 2)
-    assert spread_for_parsing(large) is large

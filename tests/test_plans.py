@@ -46,7 +46,7 @@ def test_no_window_without_partitioning(spark, job):
 
 def test_scoring_is_the_only_python(spark):
     plan = _plan(fleet.run_at_risk_truck_scoring(spark, data_dir("sf0.001")))
-    assert "MapInPandas" in plan or "PythonMapInArrow" in plan or "MapInArrow" in plan
+    assert "ArrowEvalPython" in plan and "MapInPandas" not in plan
 
 
 def test_projection_and_filters_reach_the_scan(spark):
