@@ -8,10 +8,10 @@ pass the filters of all orders are compared, and no similar pair is lost.
 * Which shingles count as common only steers the orders. Any choice gives the same groups.
 * A count-min sketch drops prefixes that occur once, which most do.
 * Equal sets are joined first and go on as one.
-* Whole sets are spelled out only for texts that share enough prefixes with others.
-* Within a shared prefix each text is compared with the smallest id only. Texts that this links need no
-  further comparison among themselves; only pairs from different components follow, so groups of near
-  copies are not expanded into all pairs.
+* Whole sets are spelled out only for the texts of candidate pairs.
+* Texts that share most of their prefixes with the smallest id in them are compared with that one first.
+  Those that this links need no further comparison among themselves; only pairs from different components
+  follow, so groups of near copies are not expanded into all pairs.
 """
 
 from __future__ import annotations
@@ -91,7 +91,7 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(values.view(np.int64)))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose shingle sets are similar enough."""
     one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("one"))
     two = sets.select(F.col("id").alias("b"), F.col("shingles").alias("two"))
@@ -101,7 +101,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def similar_text_groups(spark: SparkSession, docs: DataFrame, shingle: int = 5, percent: int = 80,
-                        id_column: str = "doc_id", text_column: str = "text", cells: int = 1 << 28) -> DataFrame:
+                        id_column: str = "doc_id", text_column: str = "text", cells: int = 1 << 27) -> DataFrame:
     """``id, n_shingles, component``: every document with the smallest id it is linked to, also over others.
 
     A set holds the distinct ``shingle``-word sequences of the text with A-Z in lower case; a shorter text
@@ -142,21 +142,26 @@ def similar_text_groups(spark: SparkSession, docs: DataFrame, shingle: int = 5,
     shared = stored(filters.join(pivots, "key"), "prefixes")
 
     every_order = F.count_distinct(F.pmod("key", F.lit(ORDERS))) == ORDERS
-    several = shared.groupBy("id").agg(every_order.alias("pass")).where("pass").select("id")
-    wanted = id_sketch(several)
-
-    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = np.asarray(batch.column(0)).view(np.uint64)
-            rows = batch.filter(pa.array(wanted.may_repeat(mixed(ids))))
-            for texts in text_slices(iter([rows])):
-                found, bounds = shingle_sets(texts, shingle)
-                yield pa.RecordBatch.from_arrays([texts.rows.column(0), _lists(found, np.diff(bounds))], names=["id", "shingles"])
-
-    spelled = docs.where("id is not null").mapInArrow(spell_out, "id long, shingles array<long>")
-    sets = stored(spelled, "shingles")
-    stars = shared.where("id > a").select("a", F.col("id").alias("b")).distinct()
-    links = stored(_verified(stars, sets, percent).union(copies), "links")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        pairs = stored(pairs, "candidates")
+        wanted = id_sketch(pairs.select("a").union(pairs.select("b")).distinct())
+
+        def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                ids = np.asarray(batch.column(0)).view(np.uint64)
+                rows = batch.filter(pa.array(wanted.may_repeat(mixed(ids))))
+                for texts in text_slices(iter([rows])):
+                    found, bounds = shingle_sets(texts, shingle)
+                    yield pa.RecordBatch.from_arrays([texts.rows.column(0), _lists(found, np.diff(bounds))], names=["id", "shingles"])
+
+        sets = docs.where("id is not null").mapInArrow(spell_out, "id long, shingles array<long>")
+        return _similar_pairs(pairs, stored(sets, "shingles"), percent)
+
+    # Only pairs that look like copies are tried first. The others are compared below, unless their texts end up linked.
+    stars = (shared.where("id > a").groupBy("a", F.col("id").alias("b")).agg(F.count("*").alias("filters"), F.max("n").alias("n"))
+             .where(f"200 * filters >= {ORDERS} * {100 - percent} * n").select("a", "b"))
+    links = stored(verified(stars).union(copies), "links")
     parts = connected_components(links)
 
     placed = shared.drop("a").join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -165,7 +170,7 @@ def similar_text_groups(spark: SparkSession, docs: DataFrame, shingle: int = 5,
     one, two = (open_.select("key", F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("component").alias(f"c_{x}")) for x in "ab")
     cross = (one.join(two, "key").where(f"c_a < c_b and 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
              .groupBy("a", "b").agg(every_order.alias("pass")).where("pass").select("a", "b"))
-    parts = connected_components(links.union(_verified(cross, sets, percent)))
+    parts = connected_components(links.union(verified(cross)))
     return (every.groupBy("id").agg(F.max("n").alias("n_shingles")).join(parts, "id", "left")
             .select("id", "n_shingles", F.coalesce("component", "id").alias("component")))
 
