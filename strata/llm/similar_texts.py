@@ -1,15 +1,17 @@
 """Groups of texts whose sets of word shingles have a Jaccard similarity of at least ``percent`` / 100.
 
 Candidates come from prefix filters under several global token orders. Each order sorts the shingles of a text
-by a hash of its own, those that are common in the corpus last. Similar texts lack few of each other's shingles,
-so the first few (a share of the text's size) of both have one in common, under every order. Only pairs that
-pass the filters of all orders are compared, and no similar pair is lost.
+by a hash of its own, those that occur once in the corpus first and common ones last. Similar texts lack few of
+each other's shingles, so the first few (a share of the text's size) of both have one in common, under every order.
+Only pairs that pass the filters of all orders are compared, and no similar pair is lost.
 
 * Which shingles count as common only steers the orders. Any choice gives the same groups.
-* A count-min sketch drops prefixes that occur once, which most do.
+* A count-min sketch tells shingles that occur once. They match nothing, so a text whose first few all do is
+  compared with none, and two texts have at most the repeated shingles of either in common.
 * Equal sets are joined first and go on as one.
 * Whole sets are spelled out only for the texts of candidate pairs.
-* Texts that share most of their prefixes with the smallest id in them are compared with that one first.
+* Each prefix has a pivot, the text in it with the fewest shingles of its own. Texts that share most of their
+  prefixes with a pivot are compared with that one first.
   Those that this links need no further comparison among themselves; only pairs from different components
   follow, so groups of near copies are not expanded into all pairs.
 """
@@ -70,8 +72,11 @@ def common_shingles(docs: DataFrame, shingle: int, least: int = 4, most: int = 1
     return np.sort(np.asarray(rows.column(0).combine_chunks()).view(np.uint64))
 
 
-def order_prefixes(found: np.ndarray, bounds: np.ndarray, percent: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first shingles of each text under each order: row numbers and hashes (the lowest bits tell the order)."""
+def order_prefixes(found: np.ndarray, bounds: np.ndarray, percent: int, common: np.ndarray, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first shingles of each text under each order, without those that occur once: row numbers and hashes.
+
+    The lowest bits of a hash tell the order.
+    """
     n = np.diff(bounds)
     row = np.repeat(np.arange(len(n)), n)
     last = np.zeros(len(found), bool)
@@ -80,8 +85,9 @@ def order_prefixes(found: np.ndarray, bounds: np.ndarray, percent: int, common:
     size = np.where(n > 0, n - -(-percent * n // 100) + 1, 0)
     rows, keys = [], []
     for turn in range(ORDERS):
-        place = (mixed(found + np.uint64(turn + 1)) >> np.uint64(1)) | (last.astype(np.uint64) << np.uint64(63))
+        place = (mixed(found + np.uint64(turn + 1)) >> np.uint64(2)) | ((repeated.astype(np.uint64) + (repeated & last)) << np.uint64(62))
         first = np.lexsort((place, row))[ranges(bounds[:-1], size)]
+        first = first[repeated[first]]
         rows.append(row[first])
         keys.append(mixed(found[first]) // np.uint64(ORDERS) * np.uint64(ORDERS) + np.uint64(turn))
     return np.concatenate(rows), np.concatenate(keys)
@@ -113,32 +119,30 @@ def similar_text_groups(spark: SparkSession, docs: DataFrame, shingle: int = 5,
 
     common = spark.sparkContext.broadcast(common_shingles(docs, shingle))
 
-    def prefixes(texts: Texts) -> np.ndarray:
-        return order_prefixes(*shingle_sets(texts, shingle), percent, common.value)[1]
-
-    sketch = repeat_sketch(docs, "text", prefixes, cells)
+    sketch = repeat_sketch(docs, "text", lambda texts: shingle_sets(texts, shingle)[0], cells)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in text_slices(batches):
             found, bounds = shingle_sets(texts, shingle)
-            rows, keys = order_prefixes(found, bounds, percent, common.value)
-            likely = sketch.may_repeat(keys)
-            rows, keys = rows[likely], keys[likely]
+            repeated = sketch.may_repeat(found)
+            rows, keys = order_prefixes(found, bounds, percent, common.value, repeated)
+            matching = np.append(0, np.cumsum(repeated))
             order = np.argsort(rows, kind="stable")
             each = np.bincount(rows, minlength=len(texts))
             sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(found + np.uint64(k)))]) for k in (1, 2)]
             yield pa.RecordBatch.from_arrays(
-                [texts.rows.column(texts.rows.schema.get_field_index("id")), pa.array(np.diff(bounds)),
+                [texts.rows.column(texts.rows.schema.get_field_index("id")), pa.array(np.diff(bounds)), pa.array(matching[bounds[1:]] - matching[bounds[:-1]]),
                  *(pa.array((s[bounds[1:]] - s[bounds[:-1]]).view(np.int64)) for s in sums), _lists(keys[order], each)],
-                names=["id", "n", "h1", "h2", "keys"])
+                names=["id", "n", "m", "h1", "h2", "keys"])
 
-    every = stored(docs.mapInArrow(describe, "id long, n long, h1 long, h2 long, keys array<long>"), "shingle-sets")
+    every = stored(docs.mapInArrow(describe, "id long, n long, m long, h1 long, h2 long, keys array<long>"), "shingle-sets")
     live = every.where("id is not null and size(keys) > 0")
     same = ["n", "h1", "h2"]
     equal = live.groupBy(*same).agg(F.min("id").alias("a"))
     copies = live.select("id", *same).join(equal, same).select("a", F.col("id").alias("b")).where("a < b")
-    filters = live.join(equal.select(F.col("a").alias("id")), "id", "left_semi").select("id", "n", F.explode("keys").alias("key"))
-    pivots = filters.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last").select("key", "a")
+    filters = live.join(equal.select(F.col("a").alias("id")), "id", "left_semi").select("id", "n", "m", F.size("keys").alias("keys"), F.explode("keys").alias("key"))
+    pivots = (filters.groupBy("key").agg(F.min(F.struct(F.expr("n - m"), "id")).getField("id").alias("a"), F.min("id").alias("low"), F.max("id").alias("high"))
+              .where("low < high").select("key", "a"))
     shared = stored(filters.join(pivots, "key"), "prefixes")
 
     every_order = F.count_distinct(F.pmod("key", F.lit(ORDERS))) == ORDERS
@@ -159,16 +163,16 @@ def similar_text_groups(spark: SparkSession, docs: DataFrame, shingle: int = 5,
         return _similar_pairs(pairs, stored(sets, "shingles"), percent)
 
     # Only pairs that look like copies are tried first. The others are compared below, unless their texts end up linked.
-    stars = (shared.where("id > a").groupBy("a", F.col("id").alias("b")).agg(F.count("*").alias("filters"), F.max("n").alias("n"))
-             .where(f"200 * filters >= {ORDERS} * {100 - percent} * n").select("a", "b"))
+    stars = (shared.where("id <> a").groupBy("a", F.col("id").alias("b")).agg(F.count("*").alias("filters"), F.max("keys").alias("keys"))
+             .where("2 * filters >= keys").select("a", "b"))
     links = stored(verified(stars).union(copies), "links")
     parts = connected_components(links)
 
     placed = shared.drop("a").join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed_keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
     open_ = stored(placed.join(mixed_keys, "key", "left_semi"), "open-prefixes")
-    one, two = (open_.select("key", F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("component").alias(f"c_{x}")) for x in "ab")
-    cross = (one.join(two, "key").where(f"c_a < c_b and 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
+    one, two = (open_.select("key", F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("m").alias(f"m_{x}"), F.col("component").alias(f"c_{x}")) for x in "ab")
+    cross = (one.join(two, "key").where(f"c_a < c_b and 100 * least(m_a, m_b) >= {percent} * (n_a + n_b - least(m_a, m_b))")
              .groupBy("a", "b").agg(every_order.alias("pass")).where("pass").select("a", "b"))
     parts = connected_components(links.union(verified(cross)))
     return (every.groupBy("id").agg(F.max("n").alias("n_shingles")).join(parts, "id", "left")
