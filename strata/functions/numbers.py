@@ -7,6 +7,8 @@ treat "non-NULL text, NULL value" as a bad field.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,6 +44,11 @@ def round_to_long(value: Column) -> Column:
     return value.try_cast("decimal(38,0)").try_cast("bigint")
 
 
+def utc_now() -> dt.datetime:
+    """The current time as a wall-clock time in UTC."""
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
 def wall_time(value) -> Column:
     """A ``timestamp_ntz`` literal holding ``value``'s wall-clock time (a naive ``datetime``).
 

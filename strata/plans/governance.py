@@ -57,9 +57,11 @@ def run_employee_tag_masks(spark: SparkSession, tables_dir: str,
     return gov.mask_by_tag(tagged_directory(read_table(spark, tables_dir, "employees")), role)
 
 
-def run_employee_pii_hash(spark: SparkSession, tables_dir: str, role: str | None = DEFAULT_HASH_ROLE,
-                          salt: str = "k9-test-salt") -> DataFrame:
-    """The directory with ssn and email replaced by salted hashes for ``role``."""
+def run_employee_pii_hash(spark: SparkSession, tables_dir: str, salt: str, role: str | None = DEFAULT_HASH_ROLE) -> DataFrame:
+    """The directory with ssn and email replaced by salted hashes for ``role``.
+
+    Keep ``salt`` secret: whoever knows it can find the few possible numbers behind the hashes.
+    """
     return gov.mask_hash(read_table(spark, tables_dir, "employees").select(*DIRECTORY_COLUMNS), role, salt)
 
 
@@ -91,6 +93,7 @@ SELECT emp_id, name, title, '*** CONFIDENTIAL ***' AS salary, '*** CONFIDENTIAL
        department, '***MASKED***' AS email
 FROM visible
 """
+# With the salt 'k9-test-salt', which is made up for comparisons.
 EMPLOYEE_PII_HASH_SQL = """
 SELECT emp_id, name, title, salary, sha256('k9-test-salt' || ssn) AS ssn, department,
        sha256('k9-test-salt' || email) AS email

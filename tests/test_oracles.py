@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from strata.plans import fleet, sales
@@ -37,7 +39,6 @@ MORE_CASES = [
     (governance.run_employee_email_mask, governance.EMPLOYEE_EMAIL_MASK_SQL),
     (governance.run_employee_tag_masks, governance.EMPLOYEE_TAG_MASKS_SQL),
     (governance.run_governed_employee_read, governance.GOVERNED_EMPLOYEE_READ_SQL),
-    (governance.run_employee_pii_hash, governance.EMPLOYEE_PII_HASH_SQL),
     (governance.run_employee_column_tags, governance.EMPLOYEE_COLUMN_TAGS_SQL),
     (cost.run_warehouse_running_credits, cost.WAREHOUSE_RUNNING_CREDITS_SQL),
     (cost.run_warehouse_budget_alerts, cost.WAREHOUSE_BUDGET_ALERTS_SQL),
@@ -55,6 +56,12 @@ def test_more_jobs_match_sql(spark, job, sql, scale):
     assert_matches_sql(job(spark, data_dir(scale)), sql, scale)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_hashed_directory_matches_sql(spark, scale):
+    hashed = governance.run_employee_pii_hash(spark, data_dir(scale), salt="k9-test-salt")  # made up for the test
+    assert_matches_sql(hashed, governance.EMPLOYEE_PII_HASH_SQL, scale)
+
+
 from strata.plans import landing  # noqa: E402
 
 
@@ -69,7 +76,7 @@ from strata.plans import refresh, sales_history, telemetry  # noqa: E402
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_history_merge_matches_sql(spark, scale):
-    assert_matches_sql(sales_history.run_sales_history_merge(spark, data_dir(scale)),
+    assert_matches_sql(sales_history.run_sales_history_merge(spark, data_dir(scale), now=dt.datetime(2024, 4, 1)),
                        sales_history.SALES_HISTORY_MERGE_SQL, scale)
 
 

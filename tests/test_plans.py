@@ -8,13 +8,18 @@ import pytest
 from strata.plans import cost, fleet, governance, landing, refresh, sales, stores, telemetry
 from tests.conftest import data_dir
 
+
+def hashed_directory(spark, tables_dir):
+    return governance.run_employee_pii_hash(spark, tables_dir, salt="k9-test-salt")  # made up for the test
+
+
 JOBS = [fleet.run_truck_daily_stats, fleet.run_fleet_weekly_alerts, fleet.run_at_risk_truck_weeks,
         fleet.run_partner_fleet_extract, fleet.run_fleet_recall_report, fleet.run_truck_log_signatures,
         sales.run_store_daily_rollup, sales.run_store_revenue_tiers, sales.run_high_revenue_store_days,
         sales.run_top_store_day, sales.run_top_store_days, sales.run_store_daily_for_role,
         sales.run_store_performance_report, sales.run_governed_store_tiers,
         governance.run_employee_department_policy, governance.run_governed_employee_read,
-        governance.run_employee_pii_hash, cost.run_warehouse_running_credits, cost.run_warehouse_budget_alerts,
+        hashed_directory, cost.run_warehouse_running_credits, cost.run_warehouse_budget_alerts,
         cost.run_account_budget_alerts, cost.run_warehouse_monthly_usage, stores.run_store_history_scd2,
         stores.run_store_current_dimension, stores.run_store_snapshot_diff, landing.run_sales_file_selection,
         landing.run_sales_csv_fields, telemetry.run_telemetry_flatten, telemetry.run_telemetry_flatten_rejects,

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.plans import telemetry, telemetry_table
-from strata.plans.sales_history import DEFAULT_NOW, HISTORY_SCHEMA, INITIAL_BATCH, merge_into_history_table
+from strata.plans.sales_history import HISTORY_SCHEMA, INITIAL_BATCH, merge_into_history_table
 from strata.sources import storage
 from strata.sources.tables import read_batches, read_table, write_batch
 from strata.streaming import merges
@@ -24,11 +24,11 @@ def test_history_merge_replay_changes_nothing(spark, scratch_dir):
     write_batch(read_table(spark, data_dir("sf0.001"), "sales_history").select(*HISTORY_SCHEMA.fieldNames()),
                 table, INITIAL_BATCH)
     raw = read_table(spark, data_dir("sf0.001"), "sales_landing")
-    merge_into_history_table(spark, table, raw, "b1", DEFAULT_NOW)
+    merge_into_history_table(spark, table, raw, "b1", dt.datetime(2024, 4, 1))
     once = rows(read_batches(spark, table, HISTORY_SCHEMA))
-    merge_into_history_table(spark, table, raw, "b1", DEFAULT_NOW)  # the same batch again, as after a lost commit
+    merge_into_history_table(spark, table, raw, "b1", dt.datetime(2024, 4, 1))  # the same batch again, as after a lost commit
     assert_same_rows(rows(read_batches(spark, table, HISTORY_SCHEMA)), once)
-    merge_into_history_table(spark, table, raw, "b2", DEFAULT_NOW)  # a later batch repeating the rows inserts nothing
+    merge_into_history_table(spark, table, raw, "b2", dt.datetime(2024, 4, 1))  # a later batch repeating the rows inserts nothing
     assert_same_rows(rows(read_batches(spark, table, HISTORY_SCHEMA)), once)
 
 
