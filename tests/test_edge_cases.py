@@ -13,7 +13,7 @@ from strata.operators.budget import first_crossings, running_total
 from strata.operators.merge import merge_insert_only
 from strata.plans import fleet, governance, sales, telemetry
 from strata.plans.landing import file_selection
-from strata.sources import csv
+from strata.sources import csv, json_files
 from tests.conftest import assert_same_rows
 
 D = dt.datetime
@@ -240,3 +240,16 @@ def test_deduplicate_keeps_first_or_last(spark):
     last = {r.k: r.v for r in deduplicate(df, ["k"], ["seq"]).collect()}
     first = {r.k: r.v for r in deduplicate(df, ["k"], ["seq"], keep="first").collect()}
     assert last == {"a": "y", "b": "z"} and first == {"a": "x", "b": "w"}  # NULL orders last
+
+
+def test_parquet_rows_become_documents(spark, scratch_dir):
+    rows = [("e1", 9007199254740993, 98.25, D(2024, 1, 1, 10, 0, 0, 123456), None), ("", None, None, None, "é")]
+    path = f"{scratch_dir}/rows"
+    spark.createDataFrame(rows, "id string, truck long, temp double, at timestamp_ntz, `a.b` string").write.parquet(path)
+    documents = json_files.read_parquet_documents(spark, path)
+    assert documents.dtypes == [("raw_json", "variant")]
+    fields = [("$.id", "string"), ("$.truck", "bigint"), ("$.temp", "double"), ("$.at", "timestamp_ntz"), ("$['a.b']", "string")]
+    got = documents.select(*(F.variant_get("raw_json", path, kind) for path, kind in fields))
+    assert_same_rows([tuple(r) for r in got.collect()], rows)
+    kinds = documents.where("variant_get(raw_json, '$.id', 'string') = 'e1'").select(F.schema_of_variant("raw_json")).first()[0]
+    assert kinds == "OBJECT<`a.b`: VOID, at: TIMESTAMP_NTZ, id: STRING, temp: DOUBLE, truck: BIGINT>"
