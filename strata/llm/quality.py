@@ -1,15 +1,16 @@
 """Quality filtering by the perplexity of an n-gram model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model over UTF-8 bytes. Counts, continuation counts and
-discounts come from joins of sharded count tables that cover all trusted texts. What scoring needs of each
-n-gram is folded into tables of a fixed number of slots (the longer n-grams by hash), so the broadcast model
-has the same size for any corpus. A text is kept if its perplexity is not above a high quantile of the
-trusted texts in its own language.
+The model is an interpolated modified Kneser-Ney model over UTF-8 bytes. Its tables hold every n-gram of all
+trusted texts and are stored, so the model grows with them. Tasks get a copy of the most used entries and score
+what these decide; the other n-grams of each text are joined with the stored tables and their log probabilities
+added per text. How many entries are copied changes the speed, never a result. A text is kept if its perplexity
+is not above a high quantile of the trusted texts in its own language.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.components import stored
-from strata.llm.spans import Texts, mixed, ranges, text_slices
+from strata.llm.spans import Texts, ranges, text_slices
 
 ORDER = 5
-SLOT_BITS = 20
+SCORED_BYTES = 1 << 22
 
 
 def text_grams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -39,13 +40,6 @@ def text_grams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return grams, texts.offsets
 
 
-def slots(grams: np.ndarray, size: int) -> np.ndarray:
-    """The table slot of each n-gram of ``size`` bytes: itself up to two bytes, a hash beyond."""
-    if size <= 2:
-        return grams
-    return (mixed(grams.astype(np.uint64) + np.uint64(size << 56)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-
-
 def gram_counts(docs: DataFrame) -> DataFrame:
     """``gram, n`` over all texts of ``docs``, counted in each task first."""
 
@@ -73,8 +67,9 @@ def discounts(counts: DataFrame) -> list[float]:
     return [min(max(k + 1 - (k + 2) * y * n[k + 1] / n[k], 0.1), k + 1) for k in range(3)]
 
 
-def fit_model(trusted: DataFrame) -> dict[tuple[str, int], np.ndarray]:
-    """Tables ``("own", k)`` (discounted probabilities of k-grams) and ``("rest", k)`` (weight of the shorter ones)."""
+def fit_model(trusted: DataFrame) -> dict[tuple[str, int], DataFrame]:
+    """Stored tables ``gram, value, n``: ``("own", k)`` has the discounted probabilities of k-grams, ``("rest", k)`` the
+    weight of the shorter ones after each context. ``n`` says how often an entry was used."""
     tables = {}
     counts = stored(gram_counts(trusted), "grams")
     for size in range(ORDER, 0, -1):
@@ -82,65 +77,105 @@ def fit_model(trusted: DataFrame) -> dict[tuple[str, int], np.ndarray]:
             counts = stored(counts.groupBy(F.col("gram").bitwiseAND((1 << 8 * size) - 1).alias("gram")).agg(F.count("*").alias("n")), "grams")
         off = F.element_at(F.array(*map(F.lit, discounts(counts))), F.least("n", F.lit(3)).cast("int"))
         context = F.shiftright("gram", 8).alias("context")
-        totals = counts.groupBy(context).agg(F.sum("n").alias("total"), F.sum(off).alias("off"))
+        totals = stored(counts.groupBy(context).agg(F.sum("n").alias("total"), F.sum(off).alias("off")), "contexts")
         own = counts.select("gram", "n", off.alias("d"), context).join(totals.select("context", "total"), "context")
-        tables["own", size] = _table(own.select("gram", ((F.col("n") - F.col("d")) / F.col("total")).alias("value")), size, 0.0)
-        tables["rest", size] = _table(totals.select(F.col("context").alias("gram"), (F.col("off") / F.col("total")).alias("value")), size - 1, 1.0)
+        tables["own", size] = stored(own.select("gram", ((F.col("n") - F.col("d")) / F.col("total")).alias("value"), "n"), "chances")
+        tables["rest", size] = totals.select(F.col("context").alias("gram"), (F.col("off") / F.col("total")).alias("value"), F.col("total").alias("n"))
     return tables
 
 
-def _table(values: DataFrame, size: int, unseen: float) -> np.ndarray:
-    """``gram, value`` as an array by slot; n-grams that share a slot are averaged before anything is collected."""
-    table = np.full(1 << (8 * size if size <= 2 else SLOT_BITS), unseen, np.float32)
+@dataclass
+class Entries:
+    """Sorted n-grams of one table with their values; ``whole`` if the table has no others."""
+
+    grams: np.ndarray
+    values: np.ndarray
+    whole: bool
 
-    @F.pandas_udf("long")
-    def slot(grams):
-        import pandas as pd
+    def of(self, grams: np.ndarray, unseen: float) -> np.ndarray:
+        """The value of each n-gram: ``unseen`` if the table lacks it, NaN if only the stored table can tell."""
+        missing = unseen if self.whole else np.nan
+        if not len(self.grams):
+            return np.full(len(grams), missing)
+        place = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
+        return np.where(self.grams[place] == grams, self.values[place], missing)
 
-        return pd.Series(slots(grams.to_numpy(), size))
 
-    found = values.groupBy(slot("gram").alias("slot")).agg(F.avg("value").cast("float").alias("value")).toPandas()
-    table[found["slot"].to_numpy(np.int64)] = found["value"].to_numpy(np.float32)
-    return table
+def most_used(tables: dict[tuple[str, int], DataFrame], entries: int) -> dict[tuple[str, int], Entries]:
+    """About ``entries`` most used entries of each table at most; smaller tables are taken whole."""
+    found = {}
+    for key, table in tables.items():
+        total = table.count()
+        if total > entries:
+            least = table.agg(F.percentile_approx("n", F.lit(1 - entries / total), F.lit(10000))).first()[0]
+            table = table.where(F.col("n") > least)
+        rows = table.select("gram", "value").toPandas().sort_values("gram")
+        found[key] = Entries(rows["gram"].to_numpy(np.int64), rows["value"].to_numpy(np.float64), total <= entries)
+    return found
 
 
-def chances(grams: np.ndarray, tables: dict[tuple[str, int], np.ndarray]) -> np.ndarray:
-    """Probability of each n-gram's last byte after the others."""
+def chances(grams: np.ndarray, tables: dict[tuple[str, int], Entries]) -> np.ndarray:
+    """Probability of each n-gram's last byte after the others; NaN where the entries at hand don't decide it."""
     chance = np.full(len(grams), 1 / 256)
     for size in range(1, ORDER + 1):
         own = grams & ((1 << 8 * size) - 1)
-        chance = tables["own", size][slots(own, size)] + tables["rest", size][slots(own >> 8, size - 1)] * chance
+        chance = tables["own", size].of(own, 0.0) + tables["rest", size].of(own >> 8, 1.0) * chance
     return chance
 
 
-def perplexities(texts: Texts, tables: dict[tuple[str, int], np.ndarray]) -> np.ndarray:
-    """Perplexity per byte of each row; NaN for rows without text."""
-    grams, bounds = text_grams(texts)
-    sums = np.diff(np.concatenate([[0], np.cumsum(np.log(chances(grams, tables)))])[bounds])
-    with np.errstate(invalid="ignore"):
-        return np.exp(-sums / np.diff(bounds))
+def joined_chances(grams: DataFrame, tables: dict[tuple[str, int], DataFrame]) -> DataFrame:
+    """``gram, chance``: the same probabilities from the stored tables."""
+    found = grams.select("gram", F.lit(1 / 256).alias("chance"))
+    for size in range(1, ORDER + 1):
+        own = F.col("gram").bitwiseAND((1 << 8 * size) - 1)
+        for kind, key, length in (("own", own, size), ("rest", F.shiftright(own, 8), size - 1)):
+            table = tables[kind, size].select(F.col("gram").alias(f"_{kind}"), F.col("value").alias(kind))
+            found = found.join(F.broadcast(table) if length <= 2 else table, key == F.col(f"_{kind}"), "left")  # 65,536 entries at most
+        found = found.select("gram", (F.coalesce("own", F.lit(0.0)) + F.coalesce("rest", F.lit(1.0)) * F.col("chance")).alias("chance"))
+    return found
+
+
+def perplexities(rows: DataFrame, trusted: DataFrame, entries: int) -> DataFrame:
+    """``id, lang, perplexity`` (per byte) of each of ``rows`` under a model of ``trusted``; NULL for rows without text."""
+    tables = fit_model(trusted)
+    common = most_used(tables, entries)
+    model = rows.sparkSession.sparkContext.broadcast(common)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in text_slices(batches, size=SCORED_BYTES):
+            grams, bounds = text_grams(texts)
+            each, back = np.unique(grams, return_inverse=True)
+            logs = np.log(chances(each, model.value))
+            undecided = np.flatnonzero(np.isnan(logs)[back])
+            sums = np.diff(np.concatenate([[0], np.cumsum(np.nan_to_num(logs)[back])])[bounds])
+            others = pa.ListArray.from_arrays(pa.array(np.searchsorted(undecided, bounds).astype(np.int32)), pa.array(grams[undecided]))
+            yield pa.RecordBatch.from_arrays([texts.rows.column(0), texts.rows.column(2), pa.array(np.diff(bounds)), pa.array(sums), others],
+                                             names=["id", "lang", "size", "logs", "others"])
+
+    scores = rows.mapInArrow(score, "id long, lang string, size long, logs double, others array<long>")
+    logs = F.col("logs")
+    if not all(x.whole for x in common.values()):
+        scores = stored(scores.withColumn("row", F.monotonically_increasing_id()), "scores")
+        others = scores.select("row", F.explode("others").alias("gram")).groupBy("row", "gram").agg(F.count("*").alias("times"))
+        found = joined_chances(others.select("gram").distinct(), tables)
+        more = others.join(found, "gram").groupBy("row").agg(F.sum(F.col("times") * F.log("chance")).alias("more"))
+        scores, logs = scores.join(more, "row", "left"), logs + F.coalesce("more", F.lit(0.0))
+    return stored(scores.select("id", "lang", F.when(F.col("size") > 0, F.exp(-logs / F.col("size"))).alias("perplexity")), "perplexities")
 
 
 def score_quality(spark: SparkSession, docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.995, id_column: str = "doc_id",
-                  text_column: str = "text", lang_column: str = "lang") -> DataFrame:
+                  text_column: str = "text", lang_column: str = "lang", entries: int = 1 << 20) -> DataFrame:
     """``id, lang, perplexity, threshold, keep`` per document.
 
     ``trusted_ids`` (first column) names the documents to learn from. ``threshold`` is the ``quantile`` of the
     trusted documents' perplexities in the same language, NULL being a language of its own, or over all where
     a language has none. NULL and empty texts have a NULL perplexity and aren't kept; without trusted
     documents every text is kept. Rows that share an id are scored each on its own. Other columns are ignored.
-    An empty table gives an empty result.
+    An empty table gives an empty result. ``entries`` is how many entries of each model table tasks hold in memory.
     """
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"), F.col(lang_column).cast("string").alias("lang"))
     trusted = trusted_ids.select(F.col(trusted_ids.columns[0]).cast("long").alias("id")).distinct()
-    model = spark.sparkContext.broadcast(fit_model(rows.select("id", "text").join(trusted, "id", "left_semi")))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in text_slices(batches):
-            yield pa.RecordBatch.from_arrays([texts.rows.column(0), texts.rows.column(2), pa.array(perplexities(texts, model.value), from_pandas=True)],
-                                             names=["id", "lang", "perplexity"])
-
-    scores = stored(rows.mapInArrow(score, "id long, lang string, perplexity double"), "perplexities")
+    scores = perplexities(rows, rows.select("id", "text").join(trusted, "id", "left_semi"), entries)
     known = scores.join(trusted, "id", "left_semi").where("perplexity is not null")
     high = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10000))
     by_language = known.groupBy(F.col("lang").alias("_lang")).agg(high.alias("own"))

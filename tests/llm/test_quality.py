@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
+import pytest
 
-from strata.llm.quality import chances, fit_model, run_scored_quality, score_quality
+from strata.llm.quality import ORDER, chances, fit_model, most_used, run_scored_quality, score_quality
 from tests.conftest import data_dir
 
 
 def test_probabilities_add_up_to_one(spark):
-    tables = fit_model(spark.createDataFrame([(1, "the cat sat on the mat"), (2, "the dog sat on the log"), (3, None), (4, "é")], "id long, text string"))
+    tables = most_used(fit_model(spark.createDataFrame([(1, "the cat sat on the mat"), (2, "the dog sat on the log"), (3, None), (4, "é")], "id long, text string")), 1 << 20)
     for context in (b"the ", b"sat ", b"zzzz", b"\n\n\n\n", b"he l", b"xxse"):
         grams = (int.from_bytes(context) << 8) + np.arange(256)
         assert abs(chances(grams, tables).sum() - 1) < 1e-4
@@ -17,6 +20,44 @@ def test_probabilities_add_up_to_one(spark):
     assert likely[0] > 10 * likely[1]
 
 
+def plain_perplexities(trusted, texts):
+    """The same model with every n-gram in a dictionary."""
+    grams = lambda text: [(b"\n" * (ORDER - 1) + text)[i:i + ORDER] for i in range(len(text))]
+    counts, levels = Counter(g for text in trusted for g in grams(text)), []
+    for size in range(ORDER, 0, -1):
+        if size < ORDER:
+            counts = Counter(g[1:] for g in counts)
+        n = [sum(c == k for c in counts.values()) for k in range(1, 5)]
+        y = n[0] / (n[0] + 2 * n[1]) if all(n) else 0
+        off = [min(max(k + 1 - (k + 2) * y * n[k + 1] / n[k], 0.1), k + 1) for k in range(3)] if all(n) else [0.5, 1.0, 1.5]
+        total, rest = Counter(), Counter()
+        for g, c in counts.items():
+            total[g[:-1]] += c
+            rest[g[:-1]] += off[min(c, 3) - 1]
+        levels.append((size, counts, off, total, rest))
+
+    def chance(gram):
+        p = 1 / 256
+        for size, counts, off, total, rest in reversed(levels):
+            own = gram[-size:]
+            if seen := total[own[:-1]]:
+                c = counts[own]
+                p = (c - off[min(c, 3) - 1] if c else 0) / seen + rest[own[:-1]] / seen * p
+        return p
+
+    return [np.exp(-np.mean([np.log(chance(g)) for g in grams(text)])) for text in texts]
+
+
+@pytest.mark.parametrize("entries", [1 << 20, 500])
+def test_every_ngram_of_varied_text_counts(spark, entries):
+    rng = np.random.default_rng(5)
+    texts = [bytes(rng.integers(97, 123, 4000, dtype=np.uint8)) for _ in range(90)]  # random letters: nearly every n-gram occurs once
+    docs = spark.createDataFrame([(i, t.decode(), "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string").repartition(3)
+    got = {r.id: r for r in score_quality(spark, docs, spark.range(80), entries=entries).collect()}
+    assert np.allclose([got[i].perplexity for i in range(90)], plain_perplexities(texts[:80], texts), rtol=1e-6)
+    assert not any(got[i].keep for i in range(80, 90))
+
+
 def test_odd_rows(spark):
     good = "the cat sat on the mat and the dog sat on the log. "
     rows = [(i, good * (i % 3 + 1), "en", "x") for i in range(50)] + [(100, None, "en", "x"), (101, "", None, "x"), (102, "#$%& @@!! ]][[ " * 9, "en", "x"), (103, good * 500, None, "x")]
