@@ -19,9 +19,19 @@ from strata.llm.similar_texts import similar_text_groups
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a recognizable language; fill in missing languages."""
-    found = identify_languages(spark, docs, with_rows=True).where("lang_pred <> 'und'")
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    """Name every document's language; drop texts without letters and texts in none of the labelled languages.
+
+    A fifth of the labelled documents isn't learned from. A text whose score is lower than that of 99.5 % of
+    those recognized among them is in no known language. Without labels there is nothing to compare with: every
+    text with letters is kept and languages stay NULL.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    found = stored(identify_languages(spark, docs, ~held_out, with_rows=True), "languages")
+    recognized = found.where(held_out & (F.col("lang") == F.col("lang_pred")))
+    floor = recognized.agg(F.percentile_approx("score", F.lit(0.005), F.lit(10000))).first()[0] or 0.0
+    unnamed = F.col("lang_pred") == "und"
+    kept = found.where(F.col("text").rlike(r"\p{L}") & (unnamed | (F.col("score") >= floor)))
+    return kept.withColumn("lang", F.when(unnamed, F.col("lang")).otherwise(F.col("lang_pred"))).select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from corpus_pipeline import STAGES, run
+from pyspark.sql import functions as F
+
+from corpus_pipeline import STAGES, keep_known_languages, run
 from tests.conftest import data_dir
 
 
@@ -28,6 +30,23 @@ def test_decisions_take_effect(spark, tmp_path):
     assert all(kept[k].columns == ["doc_id", "text", "lang", "source", "n_chars"] for k in range(4))
 
 
+def test_unlabelled_languages_are_dropped_and_labels_corrected(spark):
+    docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet")
+    truth = {r.doc_id: r.lang for r in docs.select("doc_id", "lang").collect()}
+    wrong = min(i for i, lang in truth.items() if lang == "de")
+    label = F.when(F.col("doc_id") == wrong, "en").when(F.col("lang") != "es", F.col("lang"))
+    kept = {r.doc_id: r.lang for r in keep_known_languages(spark, docs.withColumn("lang", label), "").collect()}
+    spanish = [i for i, lang in truth.items() if lang == "es"]
+    assert len(spanish) > 20 and sum(i in kept for i in spanish) < 0.1 * len(spanish)
+    assert sum(kept.get(i) == lang for i, lang in truth.items() if lang != "es") > 0.97 * (len(truth) - len(spanish))
+    assert kept[wrong] == "de"
+
+
+def test_corpus_without_labels_keeps_its_texts(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, "日本", None), (3, "12 !", None), (4, None, None)], "doc_id long, text string, lang string")
+    assert {r.doc_id: r.lang for r in keep_known_languages(spark, docs, "").collect()} == {1: None, 2: None}
+
+
 def test_whole_table(spark):
     rows = run(spark, data_dir("sf0.001")).collect()
     assert rows and all(r.offset + r.length <= 4096 for r in rows)
