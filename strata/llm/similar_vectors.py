@@ -6,7 +6,11 @@ order is cut into blocks of ``width`` vectors; each block is compared with itsel
 cosines in double precision. A pair that one pass separates is found by another, and the links of all
 passes are united.
 
-Work per vector is ``passes * 2 * width`` cosines at any corpus size. Recall of links at the threshold
+A vector with very many links has more partners than the blocks it meets can hold. All partners of a vector lie
+in its own component, so the links of such vectors are counted again over their whole component, exactly.
+
+Work per vector is ``passes * 2 * width`` cosines at any corpus size, and one more per member of the component for
+vectors with many links. Recall of links at the threshold
 falls slowly as the corpus outgrows the width; more passes or a larger width raise it again.
 """
 
@@ -63,6 +67,35 @@ def _block_links(table: pa.Table, at_least: float) -> tuple[np.ndarray, np.ndarr
     return np.concatenate(left), np.concatenate(right)
 
 
+def crowded_links(vectors: DataFrame, at_least: float, many: int, size: int) -> DataFrame:
+    """``a, all_links`` for the vectors with ``many`` links or more, from all cosines inside their components.
+
+    Components are dealt into parts of about ``size`` vectors, and every two parts meet in a group of their own.
+    """
+    crowded = vectors.where(F.col("links") >= many)
+    counts = vectors.join(crowded.select("component").distinct(), "component", "left_semi").groupBy("component").agg(F.ceil(F.count("*") / size).cast("int").alias("parts"))
+    members = vectors.join(counts, "component").withColumn("part", F.pmod(F.xxhash64("a"), F.col("parts")).cast("int"))
+    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    columns = ["component", "left", "right", "own", "a", "copies", "embedding"]
+    own = members.where(F.col("links") >= many).select("*", F.col("part").alias("left"), every.alias("right"), F.lit(True).alias("own"))
+    others = members.select("*", every.alias("left"), F.col("part").alias("right"), F.lit(False).alias("own"))
+
+    def count(table: pa.Table) -> pa.Table:
+        own, ids, copies = (np.asarray(table.column(name)) for name in ("own", "a", "copies"))
+        unit = _unit_rows(table.column("embedding").combine_chunks())
+        mine, rest = np.flatnonzero(own), np.flatnonzero(~own)
+        links = [np.zeros(0, np.int64)]
+        for first in range(0, len(mine), 1024):
+            some = mine[first:first + 1024]
+            near = (unit[some] @ unit[rest].T >= at_least) & (ids[some][:, None] != ids[rest])
+            links.append((near @ copies[rest].astype(np.float64)).astype(np.int64))
+        return pa.table({"a": ids[mine], "links": np.concatenate(links)})
+
+    meetings = own.select(columns).union(others.select(columns)).repartition("component", "left", "right")  # parts of one component go to many tasks
+    found = meetings.groupBy("component", "left", "right").applyInArrow(count, "a long, links long")
+    return found.groupBy("a").agg(F.sum("links").alias("all_links"))
+
+
 def similar_vectors(spark: SparkSession, vectors: DataFrame, at_least: float = 0.9, passes: int = 12, width: int = 1024,
                     id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """``id, n_links, component, kept`` for every row: vectors linked by a cosine of ``at_least`` or more.
@@ -115,7 +148,10 @@ def similar_vectors(spark: SparkSession, vectors: DataFrame, at_least: float = 0
     found = stored(spread.groupBy("turn", "block").applyInArrow(compare, "a long, links long, b long"), "vector-links")
     parts = connected_components(found.select("a", "b"))
     counts = distinct.join(found.groupBy("a").agg(F.sum("links").alias("links")), "a", "left").join(parts.withColumnRenamed("id", "a"), "a", "left")
-    classes = counts.select("embedding", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"), F.coalesce("component", "a").alias("part"))
+    counts = stored(counts.withColumn("component", F.coalesce("component", "a")), "vector-counts")
+    counts = counts.join(crowded_links(counts, at_least, width // 4, 4 * width), "a", "left")
+    links = F.coalesce("all_links", "links", F.lit(0))
+    classes = counts.select("embedding", (F.col("copies") - 1 + links).alias("links"), F.col("component").alias("part"))
     placed = every.withColumn("embedding", F.when(fine & F.col("id").isNotNull(), F.col("embedding"))).join(classes, "embedding", "left")
     component = F.coalesce("part", "id")
     return placed.select("id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), component.alias("component"),

@@ -36,6 +36,20 @@ def test_matches_all_cosines_on_odd_rows(spark):
     assert got == plain(rows)
 
 
+def test_planted_pairs_and_a_group_larger_than_the_blocks(spark):
+    rng = np.random.default_rng(8)
+    group = rng.standard_normal(64) + rng.standard_normal((4000, 64)) * 0.1
+    firsts = rng.standard_normal((4000, 64))
+    seconds = firsts + rng.standard_normal(firsts.shape) * 0.45  # cosines around 0.91
+    rows = np.concatenate([group, firsts, seconds])
+    docs = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>").repartition(5)
+    got = {r.id: r for r in similar_vectors(spark, docs, width=64).collect()}
+    assert all(got[i].n_links == 3999 and got[i].component == 0 for i in range(4000))
+    pairs = np.sum(firsts * seconds, axis=1) / np.linalg.norm(firsts, axis=1) / np.linalg.norm(seconds, axis=1) >= 0.9
+    found = np.array([got[8000 + i].component == 4000 + i for i in range(4000)])
+    assert pairs.sum() > 1000 and found[pairs].mean() > 0.9 and not found[~pairs].any()
+
+
 def test_empty_table(spark):
     assert similar_vectors(spark, spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
