@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.llm.sketch import repeat_sketch
-from strata.llm.spans import SpanHash, Texts, mixed, ranges, sliding_min, symbol_values, text_slices
+from strata.llm.spans import SpanHash, Texts, joined_words, mixed, ranges, sliding_min, symbol_values, text_slices
 
 PLACE_BITS = np.uint64(24)
 MOST_WINDOWS = 1 << 21
@@ -86,19 +86,6 @@ def _window_rows(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["h1", "h2", "id", "place", "n"])
 
 
-def _joined(texts: Texts, words: tuple, keep: np.ndarray) -> pa.Array:
-    """Each row's kept words, joined by one space."""
-    starts, ends, firsts = words
-    rows = np.repeat(np.arange(len(texts)), np.diff(firsts))[keep]
-    inner = np.concatenate([[False], rows[1:] == rows[:-1]])[:len(rows)].astype(np.int64)
-    lengths = ends[keep] - starts[keep] + inner
-    body = texts.data[ranges(starts[keep] - inner, lengths)]
-    at = np.concatenate([[0], np.cumsum(lengths)])
-    body[at[:-1][inner == 1]] = 32
-    bounds = at[np.searchsorted(rows, np.arange(len(texts) + 1))].astype(np.int32)
-    return pa.StringArray.from_buffers(len(texts), pa.py_buffer(bounds), pa.py_buffer(body))
-
-
 def remove_repeated_windows(spark: SparkSession, docs: DataFrame, window: int = 20, gram: int = 6,
                             cells: int = 1 << 27, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Cut every word covered by a ``window``-word sequence that starts earlier in the corpus.
@@ -159,7 +146,7 @@ def remove_repeated_windows(spark: SparkSession, docs: DataFrame, window: int =
             keep = np.cumsum(depth)[:-1] == 0
             total = np.diff(words[2])
             kept = np.diff(np.concatenate([[0], np.cumsum(keep)])[words[2]])
-            added = {"n_words": pa.array(total), "n_removed": pa.array(total - kept), "kept_text": _joined(texts, words, keep)}
+            added = {"n_words": pa.array(total), "n_removed": pa.array(total - kept), "kept_text": joined_words(texts, words, keep)}
             yield pa.RecordBatch.from_arrays([added[f.name] if f.name in added else texts.rows.column(texts.rows.schema.get_field_index(f.name))
                                               for f in schema], names=schema.names)
 

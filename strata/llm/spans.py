@@ -127,3 +127,16 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         return np.zeros(0, np.int64)
     shift = np.repeat(starts - np.concatenate([[0], np.cumsum(lengths)[:-1]]), lengths)
     return np.arange(total, dtype=np.int64) + shift
+
+
+def joined_words(texts: Texts, words: tuple, keep: np.ndarray) -> pa.Array:
+    """Each row's kept words, joined by one space."""
+    starts, ends, firsts = words
+    rows = np.repeat(np.arange(len(texts)), np.diff(firsts))[keep]
+    inner = np.concatenate([[False], rows[1:] == rows[:-1]])[:len(rows)].astype(np.int64)
+    lengths = ends[keep] - starts[keep] + inner
+    body = texts.data[ranges(starts[keep] - inner, lengths)]
+    at = np.concatenate([[0], np.cumsum(lengths)])
+    body[at[:-1][inner == 1]] = 32
+    bounds = at[np.searchsorted(rows, np.arange(len(texts) + 1))].astype(np.int32)
+    return pa.StringArray.from_buffers(len(texts), pa.py_buffer(bounds), pa.py_buffer(body))
