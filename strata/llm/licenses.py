@@ -1,6 +1,7 @@
 """License notices in texts, found by voting for diagonals.
 
-Every run of a few words (a gram) of a text is joined with the places of that gram in a list of known notices.
+Every gram of a text (two words, and the two after them for long notices) is joined by its hash with the places of
+that gram in a list of known notices.
 A hit votes for the diagonal ``place in text - place in notice``: a whole notice gives all its votes to one
 diagonal, a notice with inserted or missing words to neighbouring ones, which are merged. What the votes of a
 merged diagonal cover of the notice, word by word, decides. The notices are a short fixed list, so they are
@@ -46,15 +47,17 @@ LICENSE_NOTICES = [
 
 
 def _notice_grams(spark: SparkSession, notices: Sequence[tuple[str, str]]) -> DataFrame:
-    """One row per gram of each notice, and one (``number`` -1) for the end mark of a text."""
-    rows = [(-1, "", "", 0, 0, "", 0)]
+    """One row per gram of each notice, and one (``number`` -1) for the empty word that ends each text."""
+    rows = [(-1, "", "", 0, 0, 0, "", None, None, None)]
     for number, (label, notice) in enumerate(notices):
         words = notice.split(" ")
         size = LONG_GRAM if len(words) >= 2 * LONG_GRAM else SHORT_GRAM
         if len(words) < size:
             raise ValueError(f"a notice has two words at least: {notice!r}")
-        rows += [(number, label, notice, len(words), size, " ".join(words[k:k + size]), k) for k in range(len(words) - size + 1)]
-    return spark.createDataFrame(rows, "number int, label string, notice string, n_notice int, gram_size int, known string, at int")
+        for at in range(len(words) - size + 1):
+            gram = words[at:at + size] + [None] * (LONG_GRAM - size)
+            rows.append((number, label, notice, len(words), size, at, *gram))
+    return spark.createDataFrame(rows, "number int, label string, notice string, n_notice int, gram_size int, at int, k1 string, k2 string, k3 string, k4 string")
 
 
 def find_notices(spark: SparkSession, docs: DataFrame, notices: Sequence[tuple[str, str]] = (*LICENSE_NAMES, *LICENSE_NOTICES), least: float = 0.6,
@@ -70,22 +73,19 @@ def find_notices(spark: SparkSession, docs: DataFrame, notices: Sequence[tuple[s
     texts are taken in blocks of ``block`` words that overlap, so matches across their borders count once.
     """
     text = F.translate(F.coalesce(F.col(text_column), F.lit("")), ascii_uppercase, ascii_lowercase)
-    rows = docs.select(F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("row"), F.array_remove(F.split(text, NOT_WORD), "").alias("words"))
-    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(block))
-    blocks = rows.select("id", "row", F.size("words").alias("n"), F.posexplode(
-        F.transform(starts, lambda start: F.slice("words", start + 1, block + LONG_GRAM - 1))).alias("b", "part"))
+    words = F.array_append(F.array_remove(F.split(text, NOT_WORD), ""), "")
+    rows = docs.select(F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("row"), words.alias("words"))
+    starts = F.sequence(F.lit(0), F.size("words") - 1, F.lit(block))
+    blocks = rows.select("id", "row", F.posexplode(F.transform(starts, lambda start: F.slice("words", start + 1, block + LONG_GRAM - 1))).alias("b", "w1"))
+    blocks = blocks.select("id", "row", "b", "w1", *[F.slice("w1", k, block).alias(f"w{k}") for k in range(2, LONG_GRAM + 1)])
+    places = blocks.select("id", "row", "b", F.posexplode(F.arrays_zip("w1", "w2", "w3", "w4")).alias("k", "gram")).where(F.col("k") < block)
+    places = places.select("id", "row", (F.col("b") * block + F.col("k")).alias("place"), "gram.*")
 
-    def grams(size: int):
-        count = F.greatest(F.least(F.size("part") - size + 1, F.lit(block)), F.lit(0))
-        return F.transform(F.slice("part", F.lit(1), count), lambda _, k: F.struct(
-            F.lit(size).alias("size"), (F.col("b") * block + k).alias("place"), F.array_join(F.slice("part", k + 1, size), " ").alias("gram")))
-
-    end = F.array(F.struct(F.lit(0).alias("size"), F.col("n").alias("place"), F.lit("").alias("gram")))
-    grams = F.concat(grams(SHORT_GRAM), grams(LONG_GRAM), F.when(F.col("b") == 0, end).otherwise(F.slice(end, 1, 0)))
-    places = blocks.select("id", "row", grams.alias("grams")).select("id", "row", F.inline("grams"))
     known = _notice_grams(spark, notices)
-    same = (F.xxhash64("size", "gram") == F.xxhash64("gram_size", "known")) & (F.col("gram") == F.col("known"))
-    votes = places.join(F.broadcast(known), same).select("id", "row", *known.drop("known").columns, (F.col("place") - F.col("at")).alias("diagonal"))
+    same = (F.xxhash64("w1", "w2") == F.xxhash64("k1", "k2")) & (F.col("w1") == F.col("k1")) & F.col("w2").eqNullSafe(F.col("k2"))
+    same &= F.col("k3").isNull() | (F.col("w3") == F.col("k3")) & (F.col("w4") == F.col("k4"))
+    votes = places.join(F.broadcast(known), same).select(
+        "id", "row", "number", "label", "notice", "n_notice", "gram_size", "at", (F.col("place") - F.col("at")).alias("diagonal"))
 
     notice = ["id", "row", "number", "label", "notice", "n_notice", "gram_size"]
     diagonals = votes.repartition("row").groupBy(*notice, "diagonal").agg(F.collect_set("at").alias("hits"))
