@@ -2,7 +2,7 @@
 
 Raw sales arrive as batches (one folder per landing batch). An hourly stream over the raw table
 notices new batch folders and folds each batch's rows into the store-day table exactly once: the
-sums of the touched store-days are combined with the batch's sums, the touched months are rewritten
+sums of the touched store-days are combined with the batch's sums, the touched dates are rewritten
 from a staging folder, and the batch's tag is recorded as folded. A batch folder that is rewritten
 by a replay upstream keeps its tag and is not folded again.
 """
@@ -14,49 +14,27 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from strata.operators.refresh import combine_additive
+from strata.operators.standing import create_standing, read_standing
 from strata.plans import sales
+from strata.plans.standing_tables import fold_sales, store_days
 from strata.sources.csv import RAW_SALES_SCHEMA
-from strata.sources.storage import (drop_staged, match_partitions, path_exists, replace_partitions, stage, staging_path,
-                                   write_partitioned)
+from strata.sources.storage import drop_staged, path_exists
 from strata.sources.tables import batch_path, write_batch
 
-MONTH = "sales_month"
-SUMS = ["daily_txn_count", "daily_units_sold", "daily_revenue"]
 FOLDED_SCHEMA = StructType([StructField("tag", StringType())])
-TABLE_SCHEMA = StructType([
-    StructField("store_id", LongType()),
-    StructField("sales_date", DateType()),
-    StructField("daily_txn_count", LongType()),
-    StructField("daily_units_sold", LongType()),
-    StructField("daily_revenue", DecimalType(38, 2)),
-    StructField(MONTH, DateType()),
-])
+# Batches folded at once: each is a folder of its own to open.
+MOST_BATCHES = 500
 
 
 def create_store_daily_table(raw: DataFrame, table: str) -> None:
-    """Full build of the store-day table, partitioned by month of the sales date."""
-    write_partitioned(sales.store_daily(raw).withColumn(MONTH, F.trunc("sales_date", "month")), table, MONTH)
+    """Full build of the store-day table, partitioned by sales date."""
+    create_standing(sales.store_daily(raw), store_days(table))
 
 
 def read_store_daily_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMA).parquet(table).select(*sales.DAILY_COLUMNS)
-
-
-def fold_sales(spark: SparkSession, table: str, new_sales: DataFrame, refresh_tag: str) -> None:
-    """Fold ``new_sales`` into the store-day table, rewriting only the months they touch."""
-    delta = sales.store_daily(new_sales)
-    stored = spark.read.schema(TABLE_SCHEMA).parquet(table)
-
-    def fresh() -> DataFrame:
-        months = delta.select(F.trunc("sales_date", "month").alias(MONTH))
-        in_months = match_partitions(stored, months, MONTH)
-        combined = combine_additive(in_months.select(*sales.DAILY_COLUMNS), delta, sales.DAILY_KEYS, SUMS)
-        return combined.withColumn(MONTH, F.trunc("sales_date", "month"))
-
-    replace_partitions(stage(spark, fresh, staging_path(table, refresh_tag)), table, MONTH)
+    return read_standing(spark, store_days(table))
 
 
 def _folded(spark: SparkSession, table: str) -> DataFrame:
@@ -66,30 +44,29 @@ def _folded(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(FOLDED_SCHEMA).parquet(folded)
 
 
-def fold_new_batches(spark: SparkSession, raw_table: str, daily_table: str, tags: DataFrame) -> list[str]:
+def fold_new_batches(spark: SparkSession, raw_table: str, daily_table: str, tags: DataFrame, refresh_log: str | None = None) -> list[str]:
     """Fold the raw batches named in ``tags`` (column ``tag``) that the table has not folded yet."""
     pending = [r.tag for r in tags.select("tag").distinct().join(_folded(spark, daily_table), "tag", "left_anti")
                .orderBy("tag").collect()]
-    if not pending:
-        return []
-    refresh_tag = "fold-" + hashlib.sha1("\n".join(pending).encode()).hexdigest()[:16]
-    new_sales = spark.read.schema(RAW_SALES_SCHEMA).parquet(*[batch_path(raw_table, t) for t in pending])
-    fold_sales(spark, daily_table, new_sales, refresh_tag)
-    write_batch(spark.createDataFrame([(t,) for t in pending], FOLDED_SCHEMA),
-                f"{daily_table.rstrip('/')}/_folded", refresh_tag)
-    drop_staged(spark, daily_table, refresh_tag)
+    for first in range(0, len(pending), MOST_BATCHES):
+        tags = pending[first:first + MOST_BATCHES]
+        refresh_tag = "fold-" + hashlib.sha1("\n".join(tags).encode()).hexdigest()[:16]
+        new_sales = spark.read.schema(RAW_SALES_SCHEMA).parquet(*[batch_path(raw_table, t) for t in tags])
+        fold_sales(spark, store_days(daily_table), new_sales, refresh_tag, refresh_log)
+        write_batch(spark.createDataFrame([(t,) for t in tags], FOLDED_SCHEMA), f"{daily_table.rstrip('/')}/_folded", refresh_tag)
+        drop_staged(spark, daily_table, refresh_tag)
     return pending
 
 
 def start_store_daily_refresh(spark: SparkSession, raw_table: str, daily_table: str, checkpoint: str,
-                              trigger: dict | None = None, name: str = "store_daily_refresh") -> StreamingQuery:
-    """Every hour (by default), fold newly landed raw sales batches into the store-day table."""
+                              trigger: dict | None = None, refresh_log: str | None = None) -> StreamingQuery:
+    """Every hour (by default), fold newly landed raw sales batches into the store-day table; log it in ``refresh_log``."""
     stream = (spark.readStream.schema(RAW_SALES_SCHEMA).option("recursiveFileLookup", "true")
               .parquet(raw_table)
               .select(F.regexp_extract(F.col("_metadata.file_path"), r"/batch=([^/]+)/", 1).alias("tag")))
 
     def process(batch: DataFrame, _batch_id: int) -> None:
-        fold_new_batches(spark, raw_table, daily_table, batch)
+        fold_new_batches(spark, raw_table, daily_table, batch, refresh_log)
 
     return (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "1 hour"})).start())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.plans import telemetry, telemetry_table
 from strata.plans.sales_history import HISTORY_SCHEMA, INITIAL_BATCH, merge_into_history_table
-from strata.sources import storage
+from strata.sources import change_sets, storage
 from strata.sources.tables import read_batches, read_table, write_batch
 from strata.streaming import merges
 from tests.conftest import assert_same_rows, data_dir
@@ -38,7 +38,7 @@ def _landed(spark):
     return json_files.landed_rows(json_files.land_documents(lines, dt.datetime(2024, 4, 1)))
 
 
-def test_flat_upsert_survives_crash_before_partition_replace(spark, scratch_dir, monkeypatch):
+def test_flat_upsert_survives_a_crash_before_its_change_set_is_stored(spark, scratch_dir, monkeypatch):
     clean, crashed = f"{scratch_dir}/clean", f"{scratch_dir}/crashed"
     flat = read_table(spark, data_dir("sf0.001"), "truck_telemetry")
     for path in (clean, crashed):
@@ -47,9 +47,9 @@ def test_flat_upsert_survives_crash_before_partition_replace(spark, scratch_dir,
     merges.process_landed_telemetry(spark, batch, clean, f"{clean}_q", "b1")
 
     def fail(*_args, **_kwargs):
-        raise RuntimeError("executor lost")  # simulated failure after staging, before the commit
+        raise RuntimeError("executor lost")  # simulated failure before the commit
     with monkeypatch.context() as m:
-        m.setattr(telemetry_table, "replace_partitions", fail)
+        m.setattr(change_sets, "clustered", fail)
         with pytest.raises(RuntimeError):
             merges.process_landed_telemetry(spark, batch, crashed, f"{crashed}_q", "b1")
     merges.process_landed_telemetry(spark, batch, crashed, f"{crashed}_q", "b1")  # restart replays b1
