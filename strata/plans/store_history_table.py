@@ -15,7 +15,8 @@ from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, S
                                TimestampNTZType)
 
 from strata.plans import stores
-from strata.sources.storage import match_partitions, path_exists, replace_partitions, stage, staging_path
+from strata.session import work_path
+from strata.sources.storage import match_partitions, path_exists, replace_partitions, stage, staging_path, write_partitioned
 from strata.sources.tables import read_batches, write_batch
 
 # Number of store buckets the history table is partitioned into.
@@ -70,3 +71,14 @@ def apply_change_batch(spark: SparkSession, history_table: str, change_log: str,
             BUCKET, store_bucket(F.col("store_id")))
 
     replace_partitions(stage(spark, fresh, staging_path(history_table, batch_tag)), history_table, BUCKET)
+
+
+def run_store_history_table(spark: SparkSession, tables_dir: str, history_table: str | None = None) -> DataFrame:
+    """Build the store history from the whole change log, store it and return a scan; later batches can be applied to it.
+
+    Without ``history_table`` it goes to a fresh folder under the checkpoint folder.
+    """
+    path = history_table or work_path(spark, "store_history")
+    rows = stores.run_store_history_scd2(spark, tables_dir).select(*HISTORY_COLUMNS)
+    write_partitioned(rows.withColumn(BUCKET, store_bucket(F.col("store_id"))), path, BUCKET)
+    return read_history_table(spark, path)
