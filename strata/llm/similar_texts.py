@@ -9,6 +9,8 @@ Only pairs that pass the filters of all orders are compared, and no similar pair
 * A count-min sketch tells shingles that occur once. They match nothing, so a text whose first few all do is
   compared with none, and two texts have at most the repeated shingles of either in common.
 * Equal sets are joined first and go on as one.
+* Each text has a few numbers whose bits are turned by its shingles. Texts whose bits differ too much can't be
+  similar, so most pairs that only share a passage go no further than the join.
 * Whole sets are spelled out only for the texts of candidate pairs.
 * Each prefix has a pivot, the text in it with the fewest shingles of its own. Texts that share most of their
   prefixes with a pivot are compared with that one first.
@@ -29,7 +31,7 @@ from strata.llm.components import connected_components, stored
 from strata.llm.sketch import id_sketch, repeat_sketch
 from strata.llm.spans import SpanHash, Texts, mixed, ranges, symbol_values, text_slices
 
-
+MARKS = 8
 ORDERS = 2
 
 
@@ -61,7 +63,7 @@ def common_shingles(docs: DataFrame, shingle: int, least: int = 4, most: int = 1
 
         for texts in text_slices(batches):
             held.append(shingle_sets(texts, shingle)[0])
-            if sum(map(len, held)) > 1 << 22:
+            if sum(map(len, held)) > 1 << 20:
                 yield frequent()
                 held.clear()
         if held:
@@ -93,6 +95,17 @@ def order_prefixes(found: np.ndarray, bounds: np.ndarray, percent: int, common:
     return np.concatenate(rows), np.concatenate(keys)
 
 
+def parity_marks(found: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """``MARKS`` numbers per text, whose bits tell for each of as many classes of shingles whether the text has an odd number of them.
+
+    Every shingle that only one of two texts has turns one bit, so the texts differ in at least as many shingles as bits.
+    """
+    row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    place = row * (64 * MARKS) + (mixed(found + np.uint64(77)) % np.uint64(64 * MARKS)).astype(np.int64)
+    odd = np.bincount(place, minlength=(len(bounds) - 1) * 64 * MARKS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(-1, MARKS)
+
+
 def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(values.view(np.int64)))
 
@@ -132,10 +145,11 @@ def similar_text_groups(spark: SparkSession, docs: DataFrame, shingle: int = 5,
             sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(found + np.uint64(k)))]) for k in (1, 2)]
             yield pa.RecordBatch.from_arrays(
                 [texts.rows.column(texts.rows.schema.get_field_index("id")), pa.array(np.diff(bounds)), pa.array(matching[bounds[1:]] - matching[bounds[:-1]]),
-                 *(pa.array((s[bounds[1:]] - s[bounds[:-1]]).view(np.int64)) for s in sums), _lists(keys[order], each)],
-                names=["id", "n", "m", "h1", "h2", "keys"])
+                 *(pa.array((s[bounds[1:]] - s[bounds[:-1]]).view(np.int64)) for s in sums), _lists(keys[order], each), *map(pa.array, parity_marks(found, bounds).T.copy())],
+                names=["id", "n", "m", "h1", "h2", "keys", *marks])
 
-    every = stored(docs.mapInArrow(describe, "id long, n long, m long, h1 long, h2 long, keys array<long>"), "shingle-sets")
+    marks = [f"mark{k}" for k in range(MARKS)]
+    every = stored(docs.mapInArrow(describe, "id long, n long, m long, h1 long, h2 long, keys array<long>, " + ", ".join(f"{mark} long" for mark in marks)), "shingle-sets")
     live = every.where("id is not null and size(keys) > 0")
     same = ["n", "h1", "h2"]
     equal = live.groupBy(*same).agg(F.min("id").alias("a"))
@@ -170,9 +184,14 @@ def similar_text_groups(spark: SparkSession, docs: DataFrame, shingle: int = 5,
 
     placed = shared.drop("a").join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed_keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    open_ = stored(placed.join(mixed_keys, "key", "left_semi"), "open-prefixes")
-    one, two = (open_.select("key", F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("m").alias(f"m_{x}"), F.col("component").alias(f"c_{x}")) for x in "ab")
+    only = live.groupBy("id").agg(*[F.when(F.count("*") == 1, F.first(mark)).alias(mark) for mark in marks])  # of rows that share an id none
+    open_ = stored(placed.join(mixed_keys, "key", "left_semi").join(only, "id"), "open-prefixes")
+    one, two = (open_.select("key", F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("m").alias(f"m_{x}"), F.col("component").alias(f"c_{x}"),
+                             *[F.col(mark).alias(f"{mark}_{x}") for mark in marks]) for x in "ab")
+    # Similar sets differ in few shingles, so in few marks; most pairs that only share a passage end here.
+    differing = " + ".join(f"bit_count({mark}_a ^ {mark}_b)" for mark in marks)
     cross = (one.join(two, "key").where(f"c_a < c_b and 100 * least(m_a, m_b) >= {percent} * (n_a + n_b - least(m_a, m_b))")
+             .where(f"coalesce({100 + percent} * ({differing}) <= {100 - percent} * (n_a + n_b), true)")
              .groupBy("a", "b").agg(every_order.alias("pass")).where("pass").select("a", "b"))
     parts = connected_components(links.union(verified(cross)))
     return (every.groupBy("id").agg(F.max("n").alias("n_shingles")).join(parts, "id", "left")

@@ -12,7 +12,7 @@ from strata.llm.spans import Texts, mixed, text_slices
 
 BLOCK = 1 << 16
 PARTIAL = "lane int, block int, once binary, twice binary, times binary"
-MOST_CELLS = 1 << 23
+MOST_CELLS = 1 << 20
 
 
 def _cells(hashes: np.ndarray, cells: int, lanes: int) -> list[np.ndarray]:
@@ -51,8 +51,8 @@ def _partial(parts: list[list[np.ndarray]]) -> pa.RecordBatch:
     """A task's counts by block of cells: which cells it saw, and which of them more than once."""
     lanes, blocks, once, twice, times = [], [], [], [], []
     for lane in range(len(parts[0])):
-        cells, counts = np.unique(np.concatenate([p[lane] for p in parts]), return_counts=True)
-        block = cells // BLOCK
+        cells, counts = np.unique(np.concatenate([p[lane] for p in parts]).astype(np.uint32, copy=False), return_counts=True)
+        block = (cells // BLOCK).astype(np.int64)
         bounds = np.flatnonzero(np.diff(block, prepend=-1, append=-1))
         low = (cells % BLOCK).astype(np.uint16)
         for a, b in zip(bounds[:-1], bounds[1:]):
@@ -67,18 +67,25 @@ def _partial(parts: list[list[np.ndarray]]) -> pa.RecordBatch:
 
 
 def _merged(batches: Iterator[pa.RecordBatch], least: int, frequent: int) -> Iterator[pa.RecordBatch]:
-    counts: dict[tuple[int, int], np.ndarray] = {}
+    """The sum of all tasks' counts, block by block; rows come sorted by block, so one block is held at a time."""
+    names = ["lane", "block", "bits", "heavy", "counts"]
+
+    def summed(place: tuple[int, int], seen: np.ndarray) -> pa.RecordBatch:
+        heavy = np.flatnonzero(seen >= frequent)
+        found = [np.packbits(seen >= least), heavy.astype(np.uint16), seen[heavy]]
+        return pa.RecordBatch.from_arrays([*(pa.array([x], pa.int32()) for x in place), *(pa.array([x.tobytes()], pa.binary()) for x in found)], names=names)
+
+    place, seen = None, np.zeros(BLOCK, np.uint32)
     for batch in batches:
         for row in batch.to_pylist():
-            seen = counts.setdefault((row["lane"], row["block"]), np.zeros(BLOCK, np.uint32))
+            if place != (row["lane"], row["block"]):
+                if (seen >= least).any():
+                    yield summed(place, seen)
+                place, seen = (row["lane"], row["block"]), np.zeros(BLOCK, np.uint32)
             seen[np.frombuffer(row["once"], np.uint16)] += 1
             seen[np.frombuffer(row["twice"], np.uint16)] += np.frombuffer(row["times"], np.uint32) - 1
-    for (lane, block), seen in counts.items():
-        if (seen >= least).any():
-            heavy = np.flatnonzero(seen >= frequent)
-            found = [np.packbits(seen >= least), heavy.astype(np.uint16), seen[heavy]]
-            yield pa.RecordBatch.from_arrays([pa.array([lane], pa.int32()), pa.array([block], pa.int32()), *(pa.array([x.tobytes()], pa.binary()) for x in found)],
-                                             names=["lane", "block", "bits", "heavy", "counts"])
+    if (seen >= least).any():
+        yield summed(place, seen)
 
 
 def repeat_sketch(docs: DataFrame, text: str, hashes: Callable[[Texts], np.ndarray], cells: int = 1 << 27, lanes: int = 2,
@@ -95,7 +102,7 @@ def repeat_sketch(docs: DataFrame, text: str, hashes: Callable[[Texts], np.ndarr
         for texts in text_slices(batches, text):
             found = hashes(texts)
             if len(found):
-                parts.append(_cells(found, cells, lanes))
+                parts.append([c.astype(np.uint32) for c in _cells(found, cells, lanes)])
                 held += len(found)
             if held >= MOST_CELLS:
                 yield _partial(parts)
@@ -108,7 +115,8 @@ def repeat_sketch(docs: DataFrame, text: str, hashes: Callable[[Texts], np.ndarr
 
 def _broadcast(counted: DataFrame, lanes: int, cells: int, least: int, frequent: int) -> RepeatSketch:
     """Merge the task sketches ``counted`` and send out which cells count ``least`` or more."""
-    counted = counted.repartition(64, "lane", "block").mapInArrow(lambda found: _merged(found, least, frequent), "lane int, block int, bits binary, heavy binary, counts binary")
+    counted = counted.repartition("lane", "block").sortWithinPartitions("lane", "block").mapInArrow(
+        lambda found: _merged(found, least, frequent), "lane int, block int, bits binary, heavy binary, counts binary")
     bits = np.zeros((lanes, cells // 8), np.uint8)
     heavy = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
     for row in counted.collect():

@@ -7,7 +7,9 @@ import re
 
 import pytest
 
-from strata.llm.similar_texts import similar_text_groups
+import numpy as np
+
+from strata.llm.similar_texts import parity_marks, similar_text_groups
 from tests.conftest import data_dir
 
 
@@ -68,3 +70,13 @@ def test_whole_table(spark):
     rows = [(r.doc_id, r.text) for r in docs.collect()]
     got = similar_text_groups(spark, docs, shingle=4, percent=85)
     assert {r.id: (r.n_shingles, r.component) for r in got.collect()} == plain(rows, 4, 85)
+
+
+def test_marks_differ_in_no_more_bits_than_sets_in_shingles():
+    rng = np.random.default_rng(4)
+    for size in (0, 1, 40, 3000):
+        one = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+        two = np.concatenate([one[size // 5:], rng.integers(0, 1 << 63, size // 7, dtype=np.uint64)])
+        marks = parity_marks(np.concatenate([one, two]), np.cumsum([0, len(one), len(two)]))
+        bits = sum(int(x).bit_count() for x in (marks[0] ^ marks[1]).view(np.uint64))
+        assert bits <= size // 5 + size // 7 and (size != 40 or bits > 5)
