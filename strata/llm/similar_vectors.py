@@ -9,13 +9,14 @@ passes are united.
 A vector with very many links has more partners than the blocks it meets can hold. All partners of a vector lie
 in its own component, so the links of such vectors are counted again over their whole component, exactly.
 
-Work per vector is ``passes * 2 * width`` cosines at any corpus size, and one more per member of the component for
-vectors with many links. Recall of links at the threshold
-falls slowly as the corpus outgrows the width; more passes or a larger width raise it again.
+The more vectors there are, the more hash bits a pair must share to sort near each other. The number of passes grows
+with the corpus so that a pair at the threshold is still found: 12 up to about a million vectors, about 50 for a billion.
+Work per vector is ``passes * 2 * width`` cosines, and one more per member of the component for vectors with many links.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,6 +39,17 @@ def ranked(df: DataFrame, *order: str) -> DataFrame:
     return kept.join(parts, "_part").withColumn("rank", F.col("_seq") + F.col("_shift")).drop("_part", "_seq", "_shift")
 
 
+def passes_for(vectors: int, width: int, at_least: float, recall: float = 0.95) -> int:
+    """How many passes find a pair at the cosine ``at_least`` with a chance of ``recall``; 12 at least.
+
+    Two vectors meet in a pass if they share the first ``log2(vectors / width)`` bits or more, each with a chance
+    of one less their angle in half turns.
+    """
+    same = 1 - math.acos(at_least) / math.pi
+    once = same ** math.log2(max(vectors / width, 2))
+    return max(12, math.ceil(math.log(1 - recall) / math.log(1 - once)))
+
+
 def _unit_rows(column: pa.Array) -> np.ndarray:
     values = np.asarray(column.flatten(), dtype=np.float64).reshape(len(column), -1)
     values = values / np.abs(values).max(axis=1, keepdims=True)
@@ -96,20 +108,21 @@ def crowded_links(vectors: DataFrame, at_least: float, many: int, size: int) ->
     return found.groupBy("a").agg(F.sum("links").alias("all_links"))
 
 
-def similar_vectors(spark: SparkSession, vectors: DataFrame, at_least: float = 0.9, passes: int = 12, width: int = 1024,
+def similar_vectors(spark: SparkSession, vectors: DataFrame, at_least: float = 0.9, passes: int | None = None, width: int = 1024,
                     id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """``id, n_links, component, kept`` for every row: vectors linked by a cosine of ``at_least`` or more.
 
     ``n_links`` counts the other vectors linked directly, copies included; ``component`` is the smallest id
     reachable over links, and ``kept`` marks the rows that are their own component. NULL, empty and zero
     vectors and vectors with NULL or non-finite components link with nothing, nor do vectors of different
-    length. Ids must be unique and not NULL. Other columns are ignored. An empty table gives an empty result.
+    length. ``passes`` follows the number of vectors if not given. Ids must be unique and not NULL. Other columns are ignored. An empty table gives an empty result.
     """
     every = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("embedding"))
     fine = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x)) & F.exists("embedding", lambda x: x != 0)
     usable = every.where(fine & F.col("id").isNotNull())
     distinct = stored(usable.groupBy("embedding").agg(F.min("id").alias("a"), F.count("*").alias("copies")), "vectors")
     total = distinct.count()
+    passes = passes or passes_for(total, width, at_least)
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from strata.llm.similar_vectors import similar_vectors
+from strata.llm.similar_vectors import passes_for, similar_vectors
 from tests.conftest import data_dir
 
 
@@ -50,6 +50,19 @@ def test_planted_pairs_and_a_group_larger_than_the_blocks(spark):
     assert pairs.sum() > 1000 and found[pairs].mean() > 0.9 and not found[~pairs].any()
 
 
+def test_recall_holds_when_the_corpus_outgrows_the_blocks(spark):
+    rng = np.random.default_rng(9)
+    firsts = rng.standard_normal((8000, 64))
+    seconds = firsts + rng.standard_normal(firsts.shape) * 0.47
+    cosines = np.sum(firsts * seconds, axis=1) / np.linalg.norm(firsts, axis=1) / np.linalg.norm(seconds, axis=1)
+    docs = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(np.concatenate([firsts, seconds]))], "vec_id long, embedding array<double>").repartition(5)
+    got = {r.id: r.component for r in similar_vectors(spark, docs, width=4).collect()}  # as many blocks as four million vectors have
+    found = np.array([got[8000 + i] == i for i in range(8000)])
+    close = (cosines >= 0.9) & (cosines < 0.92)
+    assert close.sum() > 500 and found[close].mean() > 0.9
+    assert passes_for(10 ** 5, 1024, 0.9) == 12 < passes_for(10 ** 7, 1024, 0.9) < passes_for(10 ** 9, 1024, 0.9) < 100
+
+
 def test_empty_table(spark):
     assert similar_vectors(spark, spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
