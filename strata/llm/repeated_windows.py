@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.llm.sketch import repeat_sketch
-from strata.llm.spans import SpanHash, Texts, joined_words, mixed, ranges, sliding_min, symbol_values, text_slices
+from strata.llm.spans import SpanHash, Texts, cut_words, joined_words, mixed, ranges, sliding_min, symbol_values, text_slices
 
 PLACE_BITS = np.uint64(24)
 MOST_WINDOWS = 1 << 21
@@ -87,11 +87,11 @@ def _window_rows(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
 
 
 def remove_repeated_windows(spark: SparkSession, docs: DataFrame, window: int = 20, gram: int = 6,
-                            cells: int = 1 << 27, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                            cells: int = 1 << 27, id_column: str = "doc_id", text_column: str = "text", layout: bool = False) -> DataFrame:
     """Cut every word covered by a ``window``-word sequence that starts earlier in the corpus.
 
     Returns the input's columns plus ``n_words``, ``n_removed`` and ``kept_text`` (the kept words joined
-    by one space); input columns of those names are replaced. Words are runs of anything but ASCII white
+    by one space, or with ``layout`` by the white space they have in the text); input columns of those names are replaced. Words are runs of anything but ASCII white
     space and compare exactly. NULL and empty texts have no words and an empty ``kept_text``. Texts
     shorter than a window are kept whole. A NULL id counts as the smallest id. Rows that share an id never
     remove each other's equal places. An empty table gives an empty result.
@@ -146,7 +146,7 @@ def remove_repeated_windows(spark: SparkSession, docs: DataFrame, window: int =
             keep = np.cumsum(depth)[:-1] == 0
             total = np.diff(words[2])
             kept = np.diff(np.concatenate([[0], np.cumsum(keep)])[words[2]])
-            added = {"n_words": pa.array(total), "n_removed": pa.array(total - kept), "kept_text": joined_words(texts, words, keep)}
+            added = {"n_words": pa.array(total), "n_removed": pa.array(total - kept), "kept_text": (cut_words if layout else joined_words)(texts, words, keep)}
             yield pa.RecordBatch.from_arrays([added[f.name] if f.name in added else texts.rows.column(texts.rows.schema.get_field_index(f.name))
                                               for f in schema], names=schema.names)
 

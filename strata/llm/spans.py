@@ -129,6 +129,17 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(total, dtype=np.int64) + shift
 
 
+def cut_words(texts: Texts, words: tuple, keep: np.ndarray) -> pa.Array:
+    """Each row's text without the words not kept and the white space after them; the rest keeps its layout."""
+    starts, _, firsts = words
+    rows = np.repeat(np.arange(len(texts)), np.diff(firsts))
+    following = np.minimum(np.append(starts[1:], len(texts.data))[:len(starts)], texts.offsets[rows + 1])
+    stay = np.ones(len(texts.data), bool)
+    stay[ranges(starts[~keep], (following - starts)[~keep])] = False
+    bounds = np.append(0, np.cumsum(stay))[texts.offsets].astype(np.int32)
+    return pa.StringArray.from_buffers(len(texts), pa.py_buffer(bounds), pa.py_buffer(texts.data[stay]))
+
+
 def joined_words(texts: Texts, words: tuple, keep: np.ndarray) -> pa.Array:
     """Each row's kept words, joined by one space."""
     starts, ends, firsts = words

@@ -51,6 +51,13 @@ def test_a_full_sketch_changes_nothing(spark):
     assert sorted((r.doc_id, r.n_words, r.n_removed, r.kept_text) for r in got.collect()) == plain(rows, 6)
 
 
+def test_layout_of_the_rest_is_kept(spark):
+    passage = " ".join(f"w{k}" for k in range(25))
+    rows = [(1, passage), (2, f"  One\n\ntwo é\t{passage}\nthree \n four\n"), (3, f"{passage} "), (4, None), (5, " a\n")]
+    got = remove_repeated_windows(spark, spark.createDataFrame(rows, "doc_id long, text string"), layout=True).collect()
+    assert {r.doc_id: r.kept_text for r in got} == {1: passage, 2: "  One\n\ntwo é\tthree \n four\n", 3: "", 4: "", 5: " a\n"}
+
+
 def test_empty_table_and_null_id(spark):
     assert remove_repeated_windows(spark, spark.createDataFrame([], "doc_id long, text string")).count() == 0
     text = " ".join(map(str, range(25)))
