@@ -41,7 +41,6 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.model = Tokenizer.from_file(path)
-        self.model.encode_special_tokens = True
         self.forget()
 
     def forget(self) -> None:
@@ -88,7 +87,10 @@ def word_tokenizer(path: str) -> WordTokenizer:
 
 
 def tokenized_pieces(docs: DataFrame, vocabulary: str, length: int, end_id: int, with_ids: bool) -> DataFrame:
-    """``id, piece, start, length, ids_crc32`` (and ``ids``) for each piece of each document of ``id, text``."""
+    """``id, piece, start, length, ids_crc32`` (and ``ids``) for each piece of each document of ``id, text, slot, rank``.
+
+    ``slot`` and ``rank`` are passed on.
+    """
     import zlib
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,13 +109,14 @@ def tokenized_pieces(docs: DataFrame, vocabulary: str, length: int, end_id: int,
             body = memoryview(full.astype("<u4").tobytes())
             crc = [zlib.crc32(body[4 * a:4 * (a + n)]) for a, n in zip(start.tolist(), size.tolist())]
             columns = {"id": texts.rows.column(0).take(pa.array(row)), "piece": pa.array(piece.astype(np.int32)), "start": pa.array(piece * length),
-                       "length": pa.array(size), "ids_crc32": pa.array(crc, pa.int64())}
+                       "length": pa.array(size), "ids_crc32": pa.array(crc, pa.int64()),
+                       "slot": texts.rows.column(2).take(pa.array(row)), "rank": texts.rows.column(3).take(pa.array(row))}
             if with_ids:
                 columns["ids"] = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(size)]), pa.int32()), pa.array(full.view(np.int32)))
             yield pa.RecordBatch.from_pydict(columns)
 
-    schema = "id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
-    return docs.select("id", "text").mapInArrow(pieces, schema)
+    schema = "id long, piece int, start long, length long, ids_crc32 long, slot string, rank long" + ", ids array<int>" * with_ids
+    return docs.select("id", "text", "slot", "rank").mapInArrow(pieces, schema)
 
 
 def patterns(counts: np.ndarray, parts: int = 4) -> list[tuple[int, ...]]:
@@ -194,44 +197,57 @@ def plan_sequences(counts: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
     return plan + [(p, t) for group in open_.values() for p, t in group]
 
 
+def in_stretches(plan: list[tuple[tuple[int, ...], int]], stretches: int) -> list[tuple[tuple[int, ...], int]]:
+    """The same plan dealt into ``stretches`` that follow one another, each with its share of every pattern."""
+    start = [37 * i % stretches for i in range(len(plan))]  # rare patterns don't all fall into one stretch
+    return [(pattern, share) for k in range(stretches) for first, (pattern, times) in zip(start, plan)
+            if (share := (times * (k + 1) + first) // stretches - (times * k + first) // stretches)]
+
+
 def places(plan: list[tuple[tuple[int, ...], int]]) -> dict[str, np.ndarray]:
     """Runs of planned places, sorted by length: the n-th piece of a length lies in the run that covers n."""
     rows, sequence = [], 0
     for pattern, times in plan:
         offset = 0
         for n in pattern:
-            rows.append((n, times, sequence, offset))
+            rows.append((n, sequence, offset, times))
             offset += n
         sequence += times
-    length, times, sequence, offset = np.array(sorted(rows), np.int64).reshape(-1, 4).T
+    length, sequence, offset, times = np.array(sorted(rows), np.int64).reshape(-1, 4).T
     before = np.concatenate([[0], np.cumsum(times)[:-1]])
     first = before - before[np.searchsorted(length, length)] if len(length) else before
     return {"length": length, "first": first, "sequence": sequence, "offset": offset}
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, length: int = 4096, vocabulary: str | None = None, end_id: int = 1,
-                   with_ids: bool = False, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                   with_ids: bool = False, id_column: str = "doc_id", text_column: str = "text",
+                   order_columns: tuple[str, str] | None = None, stretches: int = 64) -> DataFrame:
     """``id, piece, start, length, ids_crc32, sequence_id, offset`` (and ``ids``) for each piece of each document.
 
     A document is its token ids and ``end_id``; NULL and empty texts are ``end_id`` alone. ``vocabulary`` is the
     tokenizer file, by default ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names. Pieces of a
     sequence lie one after the other from offset 0. Rows that share an id are packed each on its own. Other
     columns are ignored. An empty table gives an empty result.
+
+    With ``order_columns``, a coarse one (text, many rows each) and a fine one (a number), documents keep about their order:
+    the sequences form ``stretches``, and each holds the next share of the documents of every length.
     """
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    named = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    slot, rank = order_columns or (F.pmod(F.xxhash64(id_column), F.lit(4096)), F.lit(0))  # hashes spread one common length
+    named = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"),
+                        *((F.col(c) if isinstance(c, str) else c).cast(kind).alias(name) for c, kind, name in ((slot, "string", "slot"), (rank, "long", "rank"))))
     pieces = stored(tokenized_pieces(named, vocabulary, length, end_id, with_ids), "pieces")
 
-    # The n-th piece of its length: numbered within slots of the ids' hashes, so that one common length is spread.
-    pieces = pieces.withColumn("slot", F.pmod(F.xxhash64("id", "piece"), F.lit(4096)))
+    # The n-th piece of its length: numbered within slots first, so that one common length is spread.
     sizes = pieces.groupBy("length", "slot").agg(F.count("*").alias("pieces"))
     before = F.sum("pieces").over(Window.partitionBy("length").orderBy("slot")) - F.col("pieces")
     sizes = sizes.select("length", "slot", before.alias("before"))
-    within = F.row_number().over(Window.partitionBy("length", "slot").orderBy("id", "piece", "ids_crc32")) - 1
+    within = F.row_number().over(Window.partitionBy("length", "slot").orderBy("rank", "id", "piece", "ids_crc32")) - 1
     counts = np.zeros(length + 1, np.int64)
     for row in pieces.groupBy("length").count().collect():  # at most `length` rows
         counts[row["length"]] = row["count"]
-    plan = spark.sparkContext.broadcast(places(plan_sequences(counts)))
+    planned = plan_sequences(counts)
+    plan = spark.sparkContext.broadcast(places(in_stretches(planned, stretches) if order_columns else planned))
 
     @F.pandas_udf("sequence_id long, offset long")
     def placed(lengths, ranks):

@@ -16,7 +16,6 @@ from tests.conftest import data_dir
 
 def check(rows, texts, length):
     model = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    model.encode_special_tokens = True
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
         pieces[r.id].append(r)
@@ -40,7 +39,7 @@ def check(rows, texts, length):
 
 def test_round_trip_of_odd_rows(spark):
     rng = random.Random(2)
-    texts = {0: None, 1: "", 2: " \n ", 3: "<|endoftext|> it's 12 é́  x ÀB's", 4: "word " * 900, 5: "日本語" * 70, 6: "İΣΑΣ ΟΔΟΣ é a"}
+    texts = {0: None, 1: "", 2: " \n ", 3: "<|endoftext|> a<|endoftext|>B <|startoftext|>. it's 12 é́  x ÀB's", 4: "word " * 900, 5: "日本語" * 70, 6: "İΣΑΣ ΟΔΟΣ é a"}
     texts |= {i: " ".join(rng.choice(["alpha", "It's", "x9", "--!", "Été"]) for _ in range(rng.randrange(120))) for i in range(10, 300)}
     docs = spark.createDataFrame([(i, t, 0) for i, t in texts.items()], "doc_id long, text string, offset int").repartition(4)
     rows = pack_documents(spark, docs, length=128, with_ids=True).collect()
@@ -61,6 +60,23 @@ def test_plan_holds_every_piece_once():
         assert (found == counts).all()
 
 
+def test_sequences_follow_the_order_of_documents(spark):
+    rng = random.Random(3)
+    texts = {rng.randrange(1 << 40): " ".join(rng.choice("abcdef") for _ in range(rng.randrange(1, 60))) for _ in range(4000)}
+    docs = spark.createDataFrame([(i, t, f"{k // 500:03}", k) for k, (i, t) in enumerate(texts.items())], "doc_id long, text string, file string, row long").repartition(5)
+    rows = pack_documents(spark, docs, length=128, with_ids=True, order_columns=("file", "row"), stretches=16).collect()
+    used, least = check(rows, texts, 128)
+    assert used <= least * 1.05 + 1
+    place = {i: k / len(texts) for k, i in enumerate(texts)}
+    assert np.mean([abs(place[r.id] - r.sequence_id / used) for r in rows]) < 0.08
+    model = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    first = sorted((r for r in rows if r.sequence_id == 0), key=lambda r: r.offset)
+    ids = [i for r in first for i in r.ids]
+    ends = [k for k, i in enumerate(ids) if i == 1]
+    found = [model.decode(ids[a:b]).replace("</w>", " ").split() for a, b in zip([0, *(k + 1 for k in ends)], ends)]
+    assert found == [texts[r.id].split() for r in first]
+
+
 def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a b c")] * 5, "doc_id long, text string")
     assert sorted((r.sequence_id, r.offset) for r in pack_documents(spark, docs, length=8).collect()) == [(0, 0), (0, 4), (1, 0), (1, 4), (2, 0)]
