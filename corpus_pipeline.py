@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes what its predecessor kept, as a table with the columns of ``documents``, and returns the
-same columns; the last one returns the places of the packed pieces. Run it with
+same columns; the last one returns the training sequences, piece by piece. Run it with
 ``run(spark, tables_dir)``, or call the ``STAGES`` one by one and keep what they return.
 """
 
@@ -35,28 +35,45 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near-duplicates (5-word shingles, similarity 0.8)."""
+    """Keep the smallest id of each group of near-duplicates (5-word shingles, similarity 0.8).
+
+    Of rows with the same id and text one stays. NULL and empty texts are like no other.
+    """
     groups = similar_text_groups(spark, docs.select("doc_id", "text"))
-    return docs.join(groups.where("id <> component").select(F.col("id").alias("doc_id")), "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(groups.where("id <> component").select(F.col("id").alias("doc_id")), "doc_id", "left_anti").select(docs.columns)
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():  # reads ids alone
+        return kept
+    return kept.dropDuplicates(["doc_id", "text"])
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut passages of 20 words and more that occurred earlier; drop documents of which nothing is left."""
-    found = remove_repeated_windows(spark, docs).where("n_removed < n_words or n_words = 0")
+    """Cut passages of 20 words and more that occurred earlier; drop documents of which nothing is left.
+
+    What stays keeps its lines and paragraphs. Texts without words pass unchanged.
+    """
+    found = remove_repeated_windows(spark, docs, layout=True).where("n_removed < n_words or n_words = 0")
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
     return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take each document as often as the mix of sources asks for, in the order of training."""
-    plan = schedule_sources(spark, docs).where("copies > 0").select(F.col("id").alias("doc_id"), F.explode("positions").alias("_position"))
+    """Take each document as often as the mix of sources asks for, in the order of training.
+
+    Texts without words aren't taken. Rows that share an id are taken equally often. NULL sources form one.
+    """
+    plan = schedule_sources(spark, docs).where("copies > 0").groupBy(F.col("id").alias("doc_id")).agg(F.max("positions").alias("_positions"))
+    plan = plan.select("doc_id", F.explode("_positions").alias("_position"))
     mixed = docs.join(plan, "doc_id").repartitionByRange("_position", "doc_id").sortWithinPartitions("_position", "doc_id")
     return mixed.select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pack what is left into training sequences of 4096 tokens."""
-    return pack_documents(spark, docs).withColumnRenamed("id", "doc_id")
+    """Pack the stored mix into training sequences of 4096 tokens that keep about its order.
+
+    Returns every piece with its token ids, sequence and place there. The order is that of the stored files and their rows.
+    """
+    order = ("_metadata.file_name", "_metadata.row_index")
+    return pack_documents(spark, docs, with_ids=True, order_columns=order).withColumnRenamed("id", "doc_id")
 
 
 STAGES = [
