@@ -4,7 +4,7 @@ The model is an interpolated modified Kneser-Ney model over UTF-8 bytes. Its tab
 trusted texts and are stored, so the model grows with them. Tasks get a copy of the most used entries and score
 what these decide; the other n-grams of each text are joined with the stored tables and their log probabilities
 added per text. How many entries are copied changes the speed, never a result. A text is kept if its perplexity
-is not above a high quantile of the trusted texts in its own language.
+is not above a high quantile of trusted texts in its own language that the model has not learned.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.components import stored
-from strata.llm.spans import Texts, ranges, text_slices
+from strata.llm.sketch import RepeatSketch, id_sketch
+from strata.llm.spans import Texts, mixed, ranges, text_slices
 
 ORDER = 5
 SCORED_BYTES = 1 << 22
@@ -40,12 +41,18 @@ def text_grams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return grams, texts.offsets
 
 
-def gram_counts(docs: DataFrame) -> DataFrame:
-    """``gram, n`` over all texts of ``docs``, counted in each task first."""
+def admitted(batches: Iterator[pa.RecordBatch], ids: RepeatSketch) -> Iterator[pa.RecordBatch]:
+    """The rows whose id (first column, never NULL) may be one of ``ids``."""
+    for batch in batches:
+        yield batch.filter(pa.array(ids.may_repeat(mixed(np.asarray(batch.column(0)).view(np.uint64)))))
+
+
+def gram_counts(docs: DataFrame, ids: RepeatSketch | None = None) -> DataFrame:
+    """``gram, n`` over all texts of ``docs`` (``id, text``), or those that ``ids`` admits, counted in each task first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for texts in text_slices(batches):
+        for texts in text_slices(admitted(batches, ids) if ids else batches):
             more, times = np.unique(text_grams(texts)[0], return_counts=True)
             grams, back = np.unique(np.concatenate([grams, more]), return_inverse=True)
             counts = np.bincount(back, np.concatenate([counts, times]), len(grams)).astype(np.int64)
@@ -54,7 +61,26 @@ def gram_counts(docs: DataFrame) -> DataFrame:
                 grams, counts = grams[:0], counts[:0]
         yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(counts)], names=["gram", "n"])
 
-    return docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    return docs.select("id", "text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+
+
+def gram_counts_of(docs: DataFrame, ids: DataFrame, cells: int = 1 << 27) -> DataFrame:
+    """``gram, n`` over the texts of ``docs`` whose id is in ``ids`` (``id``, distinct), without shuffling those texts.
+
+    Tasks count the texts that a sketch of the ids admits. Those admitted wrongly are found by a join of ids
+    alone and their counts taken off again; only these few texts move. ``cells`` never changes the result.
+    """
+    docs = docs.where("id is not null")
+    sketch = id_sketch(ids, cells)
+    counts = gram_counts(docs, sketch)
+    found = docs.select("id").mapInArrow(lambda batches: admitted(batches, sketch), "id long")
+    wrong = stored(found.join(ids, "id", "left_anti").distinct(), "wrong-ids")
+    if wrong.isEmpty():
+        return counts
+    others = id_sketch(wrong, cells)
+    texts = docs.select("id", "text").mapInArrow(lambda batches: admitted(batches, others), "id long, text string").join(wrong, "id", "left_semi")
+    less = gram_counts(texts).select("gram", (-F.col("n")).alias("n"))
+    return counts.union(less).groupBy("gram").agg(F.sum("n").alias("n")).where("n > 0")
 
 
 def discounts(counts: DataFrame) -> list[float]:
@@ -67,11 +93,11 @@ def discounts(counts: DataFrame) -> list[float]:
     return [min(max(k + 1 - (k + 2) * y * n[k + 1] / n[k], 0.1), k + 1) for k in range(3)]
 
 
-def fit_model(trusted: DataFrame) -> dict[tuple[str, int], DataFrame]:
-    """Stored tables ``gram, value, n``: ``("own", k)`` has the discounted probabilities of k-grams, ``("rest", k)`` the
+def fit_model(grams: DataFrame) -> dict[tuple[str, int], DataFrame]:
+    """The model of counted n-grams (``gram, n``) as stored tables ``gram, value, n``: ``("own", k)`` has the discounted probabilities of k-grams, ``("rest", k)`` the
     weight of the shorter ones after each context. ``n`` says how often an entry was used."""
     tables = {}
-    counts = stored(gram_counts(trusted), "grams")
+    counts = stored(grams, "grams")
     for size in range(ORDER, 0, -1):
         if size < ORDER:  # continuation counts: in how many longer n-grams this one ends
             counts = stored(counts.groupBy(F.col("gram").bitwiseAND((1 << 8 * size) - 1).alias("gram")).agg(F.count("*").alias("n")), "grams")
@@ -135,9 +161,9 @@ def joined_chances(grams: DataFrame, tables: dict[tuple[str, int], DataFrame]) -
     return found
 
 
-def perplexities(rows: DataFrame, trusted: DataFrame, entries: int) -> DataFrame:
-    """``id, lang, perplexity`` (per byte) of each of ``rows`` under a model of ``trusted``; NULL for rows without text."""
-    tables = fit_model(trusted)
+def perplexities(rows: DataFrame, learned: DataFrame, entries: int) -> DataFrame:
+    """``id, lang, perplexity`` (per byte) of each of ``rows`` under a model of those named by ``learned``; NULL for rows without text."""
+    tables = fit_model(gram_counts_of(rows, learned))
     common = most_used(tables, entries)
     model = rows.sparkSession.sparkContext.broadcast(common)
 
@@ -163,24 +189,33 @@ def perplexities(rows: DataFrame, trusted: DataFrame, entries: int) -> DataFrame
     return stored(scores.select("id", "lang", F.when(F.col("size") > 0, F.exp(-logs / F.col("size"))).alias("perplexity")), "perplexities")
 
 
+def left_out(ids: Column, every: int) -> Column:
+    """Whether a trusted document is one of the ``every``-th part that sets thresholds and isn't learned."""
+    return F.pmod(F.xxhash64(ids), F.lit(every)) == 0
+
+
 def score_quality(spark: SparkSession, docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.995, id_column: str = "doc_id",
-                  text_column: str = "text", lang_column: str = "lang", entries: int = 1 << 20) -> DataFrame:
+                  text_column: str = "text", lang_column: str = "lang", entries: int = 1 << 20, every: int = 5) -> DataFrame:
     """``id, lang, perplexity, threshold, keep`` per document.
 
-    ``trusted_ids`` (first column) names the documents to learn from. ``threshold`` is the ``quantile`` of the
-    trusted documents' perplexities in the same language, NULL being a language of its own, or over all where
-    a language has none. NULL and empty texts have a NULL perplexity and aren't kept; without trusted
+    ``trusted_ids`` (first column) names the documents to trust. One in ``every`` of them isn't learned;
+    ``threshold`` is the ``quantile`` of their perplexities in the same language, NULL being a language of its own.
+    Languages with too few of them to tell (fewer than ``1 / (1 - quantile)``) take the quantile over all
+    languages if it is higher. If none could be left out, learned ones are used. NULL and empty texts have a NULL perplexity and aren't kept; without trusted
     documents every text is kept. Rows that share an id are scored each on its own. Other columns are ignored.
     An empty table gives an empty result. ``entries`` is how many entries of each model table tasks hold in memory.
     """
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"), F.col(lang_column).cast("string").alias("lang"))
     trusted = trusted_ids.select(F.col(trusted_ids.columns[0]).cast("long").alias("id")).distinct()
-    scores = perplexities(rows, rows.select("id", "text").join(trusted, "id", "left_semi"), entries)
-    known = scores.join(trusted, "id", "left_semi").where("perplexity is not null")
-    high = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10000))
-    by_language = known.groupBy(F.col("lang").alias("_lang")).agg(high.alias("own"))
-    over_all = known.agg(high.alias("any"))  # one row
-    threshold: Column = F.coalesce("own", "any", F.lit(float("inf")))
+    trusted = trusted.where("id is not null")
+    scores = perplexities(rows, trusted.where(~left_out(F.col("id"), every)), entries)
+    known = scores.join(trusted, "id", "left_semi").where("perplexity is not null").withColumn("new", left_out(F.col("id"), every))
+    high = lambda value: F.percentile_approx(value, F.lit(quantile), F.lit(10000))
+    unlearned = F.when(F.col("new"), F.col("perplexity"))
+    by_language = known.groupBy(F.col("lang").alias("_lang")).agg(high(unlearned).alias("own"), F.count(unlearned).alias("texts"))
+    over_all = known.agg(F.coalesce(high(unlearned), high(F.col("perplexity"))).alias("any"))  # one row
+    enough = F.col("texts") * (1 - quantile) >= 1
+    threshold: Column = F.coalesce(F.when(enough, F.col("own")).otherwise(F.greatest("own", "any")), F.lit(float("inf")))
     return (scores.join(by_language, F.col("lang").eqNullSafe(F.col("_lang")), "left").join(F.broadcast(over_all), F.lit(True), "left")
             .select("id", "lang", "perplexity", threshold.alias("threshold"), F.coalesce(F.col("perplexity") <= threshold, F.lit(False)).alias("keep")))
 

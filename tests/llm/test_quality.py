@@ -7,12 +7,14 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from strata.llm.quality import ORDER, chances, fit_model, most_used, run_scored_quality, score_quality
+from pyspark.sql import functions as F
+
+from strata.llm.quality import ORDER, chances, fit_model, gram_counts, gram_counts_of, left_out, most_used, run_scored_quality, score_quality
 from tests.conftest import data_dir
 
 
 def test_probabilities_add_up_to_one(spark):
-    tables = most_used(fit_model(spark.createDataFrame([(1, "the cat sat on the mat"), (2, "the dog sat on the log"), (3, None), (4, "é")], "id long, text string")), 1 << 20)
+    tables = most_used(fit_model(gram_counts(spark.createDataFrame([(1, "the cat sat on the mat"), (2, "the dog sat on the log"), (3, None), (4, "é")], "id long, text string"))), 1 << 20)
     for context in (b"the ", b"sat ", b"zzzz", b"\n\n\n\n", b"he l", b"xxse"):
         grams = (int.from_bytes(context) << 8) + np.arange(256)
         assert abs(chances(grams, tables).sum() - 1) < 1e-4
@@ -54,8 +56,26 @@ def test_every_ngram_of_varied_text_counts(spark, entries):
     texts = [bytes(rng.integers(97, 123, 4000, dtype=np.uint8)) for _ in range(90)]  # random letters: nearly every n-gram occurs once
     docs = spark.createDataFrame([(i, t.decode(), "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string").repartition(3)
     got = {r.id: r for r in score_quality(spark, docs, spark.range(80), entries=entries).collect()}
-    assert np.allclose([got[i].perplexity for i in range(90)], plain_perplexities(texts[:80], texts), rtol=1e-6)
-    assert not any(got[i].keep for i in range(80, 90))
+    learned = [texts[r.id] for r in spark.range(80).where(~left_out(F.col("id"), 5)).collect()]
+    assert 50 < len(learned) < 80
+    assert np.allclose([got[i].perplexity for i in range(90)], plain_perplexities(learned, texts), rtol=1e-6)
+
+
+def test_counts_of_trusted_texts_are_exact_when_the_id_sketch_is_full(spark):
+    docs = spark.range(-5, 60000).selectExpr("id", "concat(hex(id % 97), ' ', id % 89) text").union(spark.createDataFrame([(None, "none"), (8, None), (8, "twice")], "id long, text string"))
+    ids = spark.range(0, 60000, 2)
+    counts = lambda df: sorted(tuple(r) for r in df.collect())
+    assert counts(gram_counts_of(docs, ids, cells=1 << 16)) == counts(gram_counts(docs.join(ids, "id", "left_semi")))
+
+
+def test_trusted_texts_that_were_not_named_are_kept_as_often_as_learned_ones(spark):
+    path = data_dir("sf0.1")
+    docs = spark.read.parquet(f"{path}/documents.parquet")
+    good = spark.read.parquet(f"{path}/labels.parquet").where("quality = 1 and toxic = 0").select("doc_id")
+    named = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    kept = {r.id for r in score_quality(spark, docs, good.where(named)).where("keep").collect()}
+    others = [r.doc_id in kept for r in good.where(~named).collect()]
+    assert len(others) > 1000 and np.mean(others) > 0.985
 
 
 def test_odd_rows(spark):
