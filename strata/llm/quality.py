@@ -22,7 +22,7 @@ from strata.llm.sketch import RepeatSketch, id_sketch
 from strata.llm.spans import Texts, mixed, ranges, text_slices
 
 ORDER = 5
-SCORED_BYTES = 1 << 22
+SCORED_BYTES = 1 << 20
 
 
 def text_grams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
