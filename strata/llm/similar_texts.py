@@ -6,8 +6,10 @@ each other's shingles, so the first few (a share of the text's size) of both hav
 Only pairs that pass the filters of all orders are compared, and no similar pair is lost.
 
 * Which shingles count as common only steers the orders. Any choice gives the same groups.
-* A count-min sketch tells shingles that occur once. They match nothing, so a text whose first few all do is
-  compared with none, and two texts have at most the repeated shingles of either in common.
+* A count-min sketch of a fixed share of all shingles tells those that occur once. They match nothing, so a text whose
+  first few all do is compared with none, and two texts have at most the other shingles of either in common.
+* The first few of all texts travel packed, 16 bytes each, and meet in buckets. Only those that several texts have
+  become rows.
 * Equal sets are joined first and go on as one.
 * Each text has a few numbers whose bits are turned by its shingles. Texts whose bits differ too much can't be
   similar, so most pairs that only share a passage go no further than the join.
@@ -28,11 +30,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components, stored
-from strata.llm.sketch import id_sketch, repeat_sketch
+from strata.llm.sketch import RepeatSketch, id_sketch, repeat_sketch
 from strata.llm.spans import SpanHash, Texts, mixed, ranges, symbol_values, text_slices
 
 MARKS = 8
 ORDERS = 2
+COUNTED = 4  # one shingle in so many is counted by the sketch
+BUCKETS = 1 << 14
+MOST_ENTRIES = 1 << 19
+ENTRY = np.dtype([("key", "<u4"), ("id", "<i8"), ("own", "<u2"), ("keys", "<u2")])
 
 
 def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -95,6 +101,49 @@ def order_prefixes(found: np.ndarray, bounds: np.ndarray, percent: int, common:
     return np.concatenate(rows), np.concatenate(keys)
 
 
+def counted_shingles(found: np.ndarray) -> np.ndarray:
+    """Which shingles the sketch counts: by their hash, so the same ones in every text."""
+    return mixed(found + np.uint64(55)) % np.uint64(COUNTED) == 0
+
+
+def packed_prefixes(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """Entries by bucket: the highest bits of a key tell the bucket, the lowest 32 stay in the entry."""
+    keys, entries = (np.concatenate(x) for x in zip(*parts))
+    bucket = (keys >> np.uint64(64 - BUCKETS.bit_length() + 1)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    bucket, body = bucket[order], entries[order]
+    bounds = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
+    return pa.RecordBatch.from_arrays([pa.array(bucket[bounds[:-1]]), pa.Array.from_buffers(
+        pa.binary(), len(bounds) - 1, [None, pa.py_buffer((bounds * ENTRY.itemsize).astype(np.int32)), pa.py_buffer(body.tobytes())])], names=["bucket", "entries"])
+
+
+def _met(bucket: int, bodies: list[bytes]) -> pa.RecordBatch:
+    """The entries of one bucket whose key several texts have, each with the key's pivot."""
+    found = np.frombuffer(b"".join(bodies), ENTRY)
+    found = found[np.lexsort((found["id"], found["own"], found["key"]))]
+    first = np.flatnonzero(np.append(True, found["key"][1:] != found["key"][:-1]))
+    sizes = np.diff(np.append(first, len(found)))
+    pivot = np.repeat(found["id"][first], sizes)
+    several = np.repeat(np.logical_or.reduceat(found["id"] != pivot, first), sizes)
+    found, pivot = found[several], pivot[several]
+    return pa.RecordBatch.from_arrays([pa.array(found["key"].astype(np.int64) | bucket << 32), pa.array(found["id"].copy()), pa.array(found["keys"].astype(np.int32)), pa.array(pivot)],
+                                      names=["key", "id", "keys", "a"])
+
+
+def shared_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``key, id, keys, a`` from packed entries sorted by bucket; one bucket is held at a time."""
+    bucket, bodies = None, []
+    for batch in batches:
+        for now, body in zip(*(column.to_pylist() for column in batch.columns)):
+            if now != bucket and bodies:
+                yield _met(bucket, bodies)
+                bodies = []
+            bucket = now
+            bodies.append(body)
+    if bodies:
+        yield _met(bucket, bodies)
+
+
 def parity_marks(found: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """``MARKS`` numbers per text, whose bits tell for each of as many classes of shingles whether the text has an odd number of them.
 
@@ -110,6 +159,12 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(values.view(np.int64)))
 
 
+def _texts_of(batches: Iterator[pa.RecordBatch], ids: RepeatSketch) -> Iterator[Texts]:
+    """The texts whose id (first column) may be among ``ids``."""
+    for batch in batches:
+        yield from text_slices(iter([batch.filter(pa.array(ids.may_repeat(mixed(np.asarray(batch.column(0)).view(np.uint64)))))]))
+
+
 def _similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose shingle sets are similar enough."""
     one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("one"))
@@ -120,7 +175,7 @@ def _similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame
 
 
 def similar_text_groups(spark: SparkSession, docs: DataFrame, shingle: int = 5, percent: int = 80,
-                        id_column: str = "doc_id", text_column: str = "text", cells: int = 1 << 27) -> DataFrame:
+                        id_column: str = "doc_id", text_column: str = "text", cells: int = 1 << 28) -> DataFrame:
     """``id, n_shingles, component``: every document with the smallest id it is linked to, also over others.
 
     A set holds the distinct ``shingle``-word sequences of the text with A-Z in lower case; a shorter text
@@ -132,32 +187,56 @@ def similar_text_groups(spark: SparkSession, docs: DataFrame, shingle: int = 5,
 
     common = spark.sparkContext.broadcast(common_shingles(docs, shingle))
 
-    sketch = repeat_sketch(docs, "text", lambda texts: shingle_sets(texts, shingle)[0], cells)
+    def counted(texts: Texts) -> np.ndarray:
+        found = shingle_sets(texts, shingle)[0]
+        return found[counted_shingles(found)]
+
+    sketch = repeat_sketch(docs, "text", counted, cells, lanes=1)
+
+    def may_match(found: np.ndarray) -> np.ndarray:
+        repeated = np.ones(len(found), bool)
+        known = np.flatnonzero(counted_shingles(found))
+        repeated[known] = sketch.may_repeat(found[known])
+        return repeated
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in text_slices(batches):
             found, bounds = shingle_sets(texts, shingle)
-            repeated = sketch.may_repeat(found)
-            rows, keys = order_prefixes(found, bounds, percent, common.value, repeated)
-            matching = np.append(0, np.cumsum(repeated))
-            order = np.argsort(rows, kind="stable")
-            each = np.bincount(rows, minlength=len(texts))
+            matching = np.append(0, np.cumsum(may_match(found)))
             sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(found + np.uint64(k)))]) for k in (1, 2)]
             yield pa.RecordBatch.from_arrays(
                 [texts.rows.column(texts.rows.schema.get_field_index("id")), pa.array(np.diff(bounds)), pa.array(matching[bounds[1:]] - matching[bounds[:-1]]),
-                 *(pa.array((s[bounds[1:]] - s[bounds[:-1]]).view(np.int64)) for s in sums), _lists(keys[order], each), *map(pa.array, parity_marks(found, bounds).T.copy())],
-                names=["id", "n", "m", "h1", "h2", "keys", *marks])
+                 *(pa.array((s[bounds[1:]] - s[bounds[:-1]]).view(np.int64)) for s in sums), *map(pa.array, parity_marks(found, bounds).T.copy())],
+                names=["id", "n", "m", "h1", "h2", *marks])
 
     marks = [f"mark{k}" for k in range(MARKS)]
-    every = stored(docs.mapInArrow(describe, "id long, n long, m long, h1 long, h2 long, keys array<long>, " + ", ".join(f"{mark} long" for mark in marks)), "shingle-sets")
-    live = every.where("id is not null and size(keys) > 0")
+    every = stored(docs.mapInArrow(describe, "id long, n long, m long, h1 long, h2 long, " + ", ".join(f"{mark} long" for mark in marks)), "shingle-sets")
+    live = every.where("id is not null and n > 0")
     same = ["n", "h1", "h2"]
-    equal = live.groupBy(*same).agg(F.min("id").alias("a"))
-    copies = live.select("id", *same).join(equal, same).select("a", F.col("id").alias("b")).where("a < b")
-    filters = live.join(equal.select(F.col("a").alias("id")), "id", "left_semi").select("id", "n", "m", F.size("keys").alias("keys"), F.explode("keys").alias("key"))
-    pivots = (filters.groupBy("key").agg(F.min(F.struct(F.expr("n - m"), "id")).getField("id").alias("a"), F.min("id").alias("low"), F.max("id").alias("high"))
-              .where("low < high").select("key", "a"))
-    shared = stored(filters.join(pivots, "key"), "prefixes")
+    equal = stored(live.groupBy(*same).agg(F.min("id").alias("a"), F.count("*").alias("rows")), "equal-sets")
+    copies = live.select("id", *same).join(equal.where("rows > 1"), same).select("a", F.col("id").alias("b")).where("a < b")
+    firsts = id_sketch(equal.select("a"))
+
+    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, held = [], 0
+        for texts in _texts_of(batches, firsts):
+            found, bounds = shingle_sets(texts, shingle)
+            repeated = may_match(found)
+            rows, keys = order_prefixes(found, bounds, percent, common.value, repeated)
+            entries = np.empty(len(rows), ENTRY)
+            entries["key"], entries["id"] = keys & np.uint64(0xFFFFFFFF), np.asarray(texts.rows.column(0))[rows]
+            own = np.bincount(np.repeat(np.arange(len(texts)), np.diff(bounds))[~repeated], minlength=len(texts))
+            entries["own"], entries["keys"] = (np.minimum(x, 65535)[rows] for x in (own, np.bincount(rows, minlength=len(texts))))
+            parts.append((keys, entries))
+            held += len(rows)
+            if held >= MOST_ENTRIES:
+                yield packed_prefixes(parts)
+                parts, held = [], 0
+        if held:
+            yield packed_prefixes(parts)
+
+    packed = docs.where("id is not null").mapInArrow(prefixes, "bucket int, entries binary")
+    shared = stored(packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(shared_prefixes, "key long, id long, keys int, a long"), "prefixes")
 
     every_order = F.count_distinct(F.pmod("key", F.lit(ORDERS))) == ORDERS
 
@@ -166,12 +245,9 @@ def similar_text_groups(spark: SparkSession, docs: DataFrame, shingle: int = 5,
         wanted = id_sketch(pairs.select("a").union(pairs.select("b")).distinct())
 
         def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                ids = np.asarray(batch.column(0)).view(np.uint64)
-                rows = batch.filter(pa.array(wanted.may_repeat(mixed(ids))))
-                for texts in text_slices(iter([rows])):
-                    found, bounds = shingle_sets(texts, shingle)
-                    yield pa.RecordBatch.from_arrays([texts.rows.column(0), _lists(found, np.diff(bounds))], names=["id", "shingles"])
+            for texts in _texts_of(batches, wanted):
+                found, bounds = shingle_sets(texts, shingle)
+                yield pa.RecordBatch.from_arrays([texts.rows.column(0), _lists(found, np.diff(bounds))], names=["id", "shingles"])
 
         sets = docs.where("id is not null").mapInArrow(spell_out, "id long, shingles array<long>")
         return _similar_pairs(pairs, stored(sets, "shingles"), percent)
@@ -184,13 +260,13 @@ def similar_text_groups(spark: SparkSession, docs: DataFrame, shingle: int = 5,
 
     placed = shared.drop("a").join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed_keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    only = live.groupBy("id").agg(*[F.when(F.count("*") == 1, F.first(mark)).alias(mark) for mark in marks])  # of rows that share an id none
+    only = live.groupBy("id").agg(*[F.when(F.count("*") == 1, F.first(mark)).alias(mark) for mark in ("n", "m", *marks)])  # of rows that share an id none
     open_ = stored(placed.join(mixed_keys, "key", "left_semi").join(only, "id"), "open-prefixes")
     one, two = (open_.select("key", F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("m").alias(f"m_{x}"), F.col("component").alias(f"c_{x}"),
                              *[F.col(mark).alias(f"{mark}_{x}") for mark in marks]) for x in "ab")
     # Similar sets differ in few shingles, so in few marks; most pairs that only share a passage end here.
     differing = " + ".join(f"bit_count({mark}_a ^ {mark}_b)" for mark in marks)
-    cross = (one.join(two, "key").where(f"c_a < c_b and 100 * least(m_a, m_b) >= {percent} * (n_a + n_b - least(m_a, m_b))")
+    cross = (one.join(two, "key").where(f"c_a < c_b and coalesce(100 * least(m_a, m_b) >= {percent} * (n_a + n_b - least(m_a, m_b)), true)")
              .where(f"coalesce({100 + percent} * ({differing}) <= {100 - percent} * (n_a + n_b), true)")
              .groupBy("a", "b").agg(every_order.alias("pass")).where("pass").select("a", "b"))
     parts = connected_components(links.union(verified(cross)))

@@ -8,7 +8,9 @@ import re
 import pytest
 
 import numpy as np
+import pyarrow as pa
 
+from strata.llm import similar_texts
 from strata.llm.similar_texts import parity_marks, similar_text_groups
 from tests.conftest import data_dir
 
@@ -80,3 +82,13 @@ def test_marks_differ_in_no_more_bits_than_sets_in_shingles():
         marks = parity_marks(np.concatenate([one, two]), np.cumsum([0, len(one), len(two)]))
         bits = sum(int(x).bit_count() for x in (marks[0] ^ marks[1]).view(np.uint64))
         assert bits <= size // 5 + size // 7 and (size != 40 or bits > 5)
+
+
+def test_only_prefixes_of_several_texts_become_rows():
+    keys = np.array([5, 9, 9, 5 + (1 << 62), 7 + (1 << 62), 7 + (1 << 62)], np.uint64)
+    entries = np.zeros(6, similar_texts.ENTRY)
+    entries["key"], entries["id"], entries["own"], entries["keys"] = keys & np.uint64(0xFFFFFFFF), [1, 1, 2, 2, 3, 3], [4, 4, 1, 1, 2, 2], 3
+    halves = [similar_texts.packed_prefixes([(keys[at], entries[at])]) for at in (slice(0, 2), slice(2, 6))]
+    rows = pa.Table.from_batches(similar_texts.shared_prefixes(iter(halves))).to_pylist()
+    assert [(r["id"], r["keys"], r["a"]) for r in rows] == [(2, 3, 2), (1, 3, 2)]  # 5 occurs once in each bucket, 7 in one text alone
+    assert len({r["key"] for r in rows}) == 1
