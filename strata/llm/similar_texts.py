@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from strata.llm.components import connected_components, stored
 from strata.llm.sketch import RepeatSketch, id_sketch, repeat_sketch
 from strata.llm.spans import SpanHash, Texts, mixed, ranges, symbol_values, text_slices
+from strata.session import arrow_rows
 
 MARKS = 8
 ORDERS = 2
@@ -184,7 +185,12 @@ def similar_text_groups(spark: SparkSession, docs: DataFrame, shingle: int = 5,
     one document with the links of each. Other columns are ignored. An empty table gives an empty result.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    with arrow_rows(spark, 1000):
+        return _groups(spark, docs, shingle, percent, cells)
 
+
+def _groups(spark: SparkSession, docs: DataFrame, shingle: int, percent: int, cells: int) -> DataFrame:
+    """:func:`similar_text_groups` of ``id, text``. What reads texts is stored before this returns."""
     common = spark.sparkContext.broadcast(common_shingles(docs, shingle))
 
     def counted(texts: Texts) -> np.ndarray:

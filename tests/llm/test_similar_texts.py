@@ -12,6 +12,7 @@ import pyarrow as pa
 
 from strata.llm import similar_texts
 from strata.llm.similar_texts import parity_marks, similar_text_groups
+from strata.session import arrow_rows
 from tests.conftest import data_dir
 
 
@@ -92,3 +93,12 @@ def test_only_prefixes_of_several_texts_become_rows():
     rows = pa.Table.from_batches(similar_texts.shared_prefixes(iter(halves))).to_pylist()
     assert [(r["id"], r["keys"], r["a"]) for r in rows] == [(2, 3, 2), (1, 3, 2)]  # 5 occurs once in each bucket, 7 in one text alone
     assert len({r["key"] for r in rows}) == 1
+
+
+def test_long_texts_go_to_python_in_small_batches(spark):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    texts = spark.range(3000).selectExpr("id", "'text' AS text").coalesce(1)
+    with arrow_rows(spark, 1000):
+        sizes = texts.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [len(b)]}) for b in batches), "n long").toArrow()
+    assert max(sizes.column("n").to_pylist()) == 1000 and spark.conf.get(name) == before
