@@ -49,6 +49,18 @@ def test_no_window_without_partitioning(spark, job):
             assert line.split("Window [", 1)[1].count("], [") >= 2, line
 
 
+def test_upsert_reads_each_side_once(spark):
+    plan = _plan(telemetry.upserted_telemetry(spark, data_dir("sf0.001")))
+    assert plan.count("FileScan parquet") == 1  # the stored table
+    assert plan.count("Scan ExistingRDD") == 1  # the batch
+
+
+def test_documents_give_each_value_once(spark):
+    docs = spark.range(1).selectExpr("parse_json('{}') AS doc")
+    plan = telemetry.typed_telemetry(docs.localCheckpoint())._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("$.location.lat, DoubleType") == 1
+
+
 def test_scoring_is_the_only_python(spark):
     plan = _plan(fleet.run_at_risk_truck_scoring(spark, data_dir("sf0.001")))
     assert "ArrowEvalPython" in plan and "MapInPandas" not in plan
