@@ -18,6 +18,8 @@ Only pairs that pass the filters of all orders are compared, and no similar pair
   prefixes with a pivot are compared with that one first.
   Those that this links need no further comparison among themselves; only pairs from different components
   follow, so groups of near copies are not expanded into all pairs.
+* Similar texts share hundreds of prefixes. Each text shows its first few, and two texts meet only at prefixes before which
+  they don't see another common one. So they meet at the first they share, and seldom again.
 """
 
 from __future__ import annotations
@@ -36,6 +38,7 @@ from strata.session import arrow_rows
 
 MARKS = 8
 ORDERS = 2
+SHOWN = 8  # prefixes of each order that a text shows
 COUNTED = 4  # one shingle in so many is counted by the sketch
 BUCKETS = 1 << 14
 MOST_ENTRIES = 1 << 19
@@ -166,6 +169,22 @@ def _texts_of(batches: Iterator[pa.RecordBatch], ids: RepeatSketch) -> Iterator[
         yield from text_slices(iter([batch.filter(pa.array(ids.may_repeat(mixed(np.asarray(batch.column(0)).view(np.uint64)))))]))
 
 
+def shown_prefixes(prefixes: DataFrame) -> DataFrame:
+    """``id, shown``: for each order the ``SHOWN`` smallest keys of each text, ascending."""
+    turn = F.pmod("key", F.lit(ORDERS))
+    smallest = [F.slice(F.array_sort(F.collect_set(F.when(turn == k, F.col("key")))), 1, SHOWN) for k in range(ORDERS)]
+    return prefixes.groupBy("id").agg(F.array(*smallest).alias("shown"))
+
+
+def meeting_texts(one: DataFrame, two: DataFrame, condition: str) -> DataFrame:
+    """Pairs of rows with the same ``key`` for which ``condition`` holds, without most repetitions of a pair.
+
+    ``shown_a`` and ``shown_b`` hold keys of the same order. Texts that both show a smaller common key meet there. At
+    their smallest common key they always meet, so no pair is lost. ``condition`` must be the same at every key of a pair.
+    """
+    return one.join(two, "key").where(condition).where("coalesce(array_min(array_intersect(shown_a, shown_b)) >= key, true)")
+
+
 def _similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose shingle sets are similar enough."""
     one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("one"))
@@ -267,13 +286,15 @@ def _groups(spark: SparkSession, docs: DataFrame, shingle: int, percent: int, ce
     placed = shared.drop("a").join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed_keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
     only = live.groupBy("id").agg(*[F.when(F.count("*") == 1, F.first(mark)).alias(mark) for mark in ("n", "m", *marks)])  # of rows that share an id none
-    open_ = stored(placed.join(mixed_keys, "key", "left_semi").join(only, "id"), "open-prefixes")
+    shown = F.col("shown")[F.pmod("key", F.lit(ORDERS)).cast("int")]
+    open_ = stored(placed.join(mixed_keys, "key", "left_semi").join(only.join(shown_prefixes(shared), "id"), "id").withColumn("shown", shown), "open-prefixes")
     one, two = (open_.select("key", F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("m").alias(f"m_{x}"), F.col("component").alias(f"c_{x}"),
-                             *[F.col(mark).alias(f"{mark}_{x}") for mark in marks]) for x in "ab")
+                             F.col("shown").alias(f"shown_{x}"), *[F.col(mark).alias(f"{mark}_{x}") for mark in marks]) for x in "ab")
     # Similar sets differ in few shingles, so in few marks; most pairs that only share a passage end here.
     differing = " + ".join(f"bit_count({mark}_a ^ {mark}_b)" for mark in marks)
-    cross = (one.join(two, "key").where(f"c_a < c_b and coalesce(100 * least(m_a, m_b) >= {percent} * (n_a + n_b - least(m_a, m_b)), true)")
-             .where(f"coalesce({100 + percent} * ({differing}) <= {100 - percent} * (n_a + n_b), true)")
+    alike = (f"c_a < c_b and coalesce(100 * least(m_a, m_b) >= {percent} * (n_a + n_b - least(m_a, m_b)), true)"
+             f" and coalesce({100 + percent} * ({differing}) <= {100 - percent} * (n_a + n_b), true)")
+    cross = (meeting_texts(one, two, alike)
              .groupBy("a", "b").agg(every_order.alias("pass")).where("pass").select("a", "b"))
     parts = connected_components(links.union(verified(cross)))
     return (every.groupBy("id").agg(F.max("n").alias("n_shingles")).join(parts, "id", "left")

@@ -95,6 +95,17 @@ def test_only_prefixes_of_several_texts_become_rows():
     assert len({r["key"] for r in rows}) == 1
 
 
+def test_texts_meet_at_few_of_their_common_prefixes(spark):
+    rng = random.Random(9)
+    keys = {i: rng.sample(range(600), 500) for i in range(12)} | {20: [7, 9, 700], 21: [700, 701], 22: [701]}
+    rows = spark.createDataFrame([(k, i) for i, found in keys.items() for k in found], "key long, id long")
+    rows = rows.join(similar_texts.shown_prefixes(rows), "id").selectExpr("key", "id", "shown[cast(key % 2 AS int)] AS shown")
+    one, two = (rows.selectExpr("key", f"id AS {x}", f"shown AS shown_{x}") for x in "ab")
+    met = [(r.a, r.b, r.key % 2) for r in similar_texts.meeting_texts(one, two, "a < b").collect()]
+    assert set(met) == {(a, b, k % 2) for a in keys for b in keys if a < b for k in set(keys[a]) & set(keys[b])}
+    assert len(met) < 2 * len(set(met))  # about 400 times as many prefixes are shared
+
+
 def test_long_texts_go_to_python_in_small_batches(spark):
     name = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = spark.conf.get(name)
