@@ -35,8 +35,9 @@ def refresh_truck_daily(daily: DataFrame, before: DataFrame, source: DataFrame,
     merged rows; the rest of the flat table is streamed past the batch keys, never rebuilt.
     """
     keys = source.select("event_id").distinct()
-    touched_before = before.join(keys, "event_id", "left_semi")
-    touched_after = upsert(touched_before, source)
+    # Stored, because every later step would find and merge them anew, with the sorts of all these joins in one task.
+    touched_before = materialize(before.join(keys, "event_id", "left_semi"))
+    touched_after = materialize(upsert(touched_before, source))
     # Changed days come from the stored and the merged rows; they feed both the removal and the
     # recompute, so they are stored once (they are few).
     changed = materialize(changed_groups(touched_before, touched_after, keys, ["event_id"],

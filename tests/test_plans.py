@@ -55,6 +55,11 @@ def test_upsert_reads_each_side_once(spark):
     assert plan.count("Scan ExistingRDD") == 1  # the batch
 
 
+def test_refresh_merges_the_batch_once(spark):
+    daily = refresh.run_truck_daily_refresh(spark, data_dir("sf0.001"))
+    assert "max_by" not in _plan(daily)  # the merged rows are stored, not merged again for the refreshed days
+
+
 def test_documents_give_each_value_once(spark):
     docs = spark.range(1).selectExpr("parse_json('{}') AS doc")
     plan = telemetry.typed_telemetry(docs.localCheckpoint())._jdf.queryExecution().optimizedPlan().toString()
