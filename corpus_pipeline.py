@@ -16,6 +16,7 @@ from strata.llm.mixing import schedule_sources
 from strata.llm.packing import pack_documents
 from strata.llm.repeated_windows import remove_repeated_windows
 from strata.llm.similar_texts import similar_text_groups
+from strata.session import arrow_rows
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -26,7 +27,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     text with letters is kept and languages stay NULL.
     """
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    found = stored(identify_languages(spark, docs, ~held_out, with_rows=True), "languages")
+    with arrow_rows(spark, 1000):  # whole texts go to Python and back
+        found = stored(identify_languages(spark, docs, ~held_out, with_rows=True), "languages")
     recognized = found.where(held_out & (F.col("lang") == F.col("lang_pred")))
     floor = recognized.agg(F.percentile_approx("score", F.lit(0.005), F.lit(10000))).first()[0] or 0.0
     unnamed = F.col("lang_pred") == "und"

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from corpus_pipeline import STAGES, keep_known_languages, run
 from tests.conftest import data_dir
 
@@ -47,6 +49,19 @@ def test_corpus_without_labels_keeps_its_texts(spark):
     assert {r.doc_id: r.lang for r in keep_known_languages(spark, docs, "").collect()} == {1: None, 2: None}
 
 
+def test_languages_are_named_in_small_batches(spark, monkeypatch):
+    def sizes(spark, docs, learn_from, with_rows):
+        def count(batches):
+            for batch in batches:
+                n = len(batch)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([str(n)] * n), pa.array([1.0] * n)], names=[*batch.schema.names, "lang_pred", "score"])
+        return docs.mapInArrow(count, "doc_id long, text string, lang string, lang_pred string, score double")
+
+    monkeypatch.setattr(corpus_pipeline, "identify_languages", sizes)
+    docs = spark.range(3000).selectExpr("id AS doc_id", "'text' AS text", "'en' AS lang").coalesce(1)
+    assert {r.lang for r in keep_known_languages(spark, docs, "").select("lang").distinct().collect()} == {"1000"}
+
+
 def test_whole_table(spark):
     rows = run(spark, data_dir("sf0.001")).collect()
     assert rows and all(r.offset + r.length <= 4096 for r in rows)
