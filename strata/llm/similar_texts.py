@@ -20,6 +20,8 @@ Only pairs that pass the filters of all orders are compared, and no similar pair
   follow, so groups of near copies are not expanded into all pairs.
 * Similar texts share hundreds of prefixes. Each text shows its first few, and two texts meet only at prefixes before which
   they don't see another common one. So they meet at the first they share, and seldom again.
+* Texts meet under the first order only, since each brings its numbers to every prefix. The few pairs that are left are
+  looked up under the others.
 """
 
 from __future__ import annotations
@@ -37,6 +39,7 @@ from strata.llm.spans import SpanHash, Texts, mixed, ranges, symbol_values, text
 from strata.session import arrow_rows
 
 MARKS = 8
+LONG, LONG_MARKS = 1000, 128  # shingles of a long text, and its marks
 ORDERS = 2
 SHOWN = 8  # prefixes of each order that a text shows
 COUNTED = 4  # one shingle in so many is counted by the sketch
@@ -148,15 +151,21 @@ def shared_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield _met(bucket, bodies)
 
 
-def parity_marks(found: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """``MARKS`` numbers per text, whose bits tell for each of as many classes of shingles whether the text has an odd number of them.
+def parity_marks(found: np.ndarray, bounds: np.ndarray, marks: int = MARKS) -> np.ndarray:
+    """``marks`` numbers per text, whose bits tell for each of as many classes of shingles whether the text has an odd number of them.
 
     Every shingle that only one of two texts has turns one bit, so the texts differ in at least as many shingles as bits.
     """
     row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    place = row * (64 * MARKS) + (mixed(found + np.uint64(77)) % np.uint64(64 * MARKS)).astype(np.int64)
-    odd = np.bincount(place, minlength=(len(bounds) - 1) * 64 * MARKS) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(-1, MARKS)
+    place = row * (64 * marks) + (mixed(found + np.uint64(77)) % np.uint64(64 * marks)).astype(np.int64)
+    odd = np.bincount(place, minlength=(len(bounds) - 1) * 64 * marks) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(-1, marks)
+
+
+def long_text_marks(found: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """``LONG_MARKS`` parity marks of each long text, NULL for others: long texts turn all bits of a few marks, so those tell nothing."""
+    return pa.array([parity_marks(found[a:b], np.array([0, b - a]), LONG_MARKS)[0] if b - a >= LONG else None for a, b in zip(bounds[:-1], bounds[1:])],
+                    pa.list_(pa.int64()))
 
 
 def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
@@ -185,9 +194,24 @@ def meeting_texts(one: DataFrame, two: DataFrame, condition: str) -> DataFrame:
     return one.join(two, "key").where(condition).where("coalesce(array_min(array_intersect(shown_a, shown_b)) >= key, true)")
 
 
+def sharing_prefixes(pairs: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` whose texts have a ``key`` of ``prefixes`` in common. Only the keys of texts in pairs are compared."""
+    one, two = (pairs.join(prefixes.select("key", F.col("id").alias(x)), x).select("a", "b", "key") for x in "ab")
+    return one.join(two, ["a", "b", "key"], "left_semi").select("a", "b").distinct()
+
+
+def not_too_different(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` without those of long texts whose marks show that they can't be similar."""
+    one, two = (sets.select(F.col("id").alias(x), F.size("shingles").alias(f"n_{x}"), F.col("marks").alias(f"marks_{x}")) for x in "ab")
+    differing = "aggregate(zip_with(marks_a, marks_b, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)"
+    return (pairs.join(two, "b").join(one, "a")
+            .where(f"coalesce({100 + percent} * {differing} <= {100 - percent} * (n_a + n_b), true)").select("a", "b").distinct())
+
+
 def _similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose shingle sets are similar enough."""
-    one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("one"))
+    """The pairs ``a, b`` whose shingle sets are similar enough. Of all sets only those of some ``a`` are sent to meet the others."""
+    firsts = sets.join(pairs.select(F.col("a").alias("id")).distinct(), "id", "left_semi")
+    one = firsts.select(F.col("id").alias("a"), F.col("shingles").alias("one"))
     two = sets.select(F.col("id").alias("b"), F.col("shingles").alias("two"))
     common = F.size(F.array_intersect("one", "two"))
     return (pairs.join(two, "b").join(one, "a")
@@ -263,7 +287,7 @@ def _groups(spark: SparkSession, docs: DataFrame, shingle: int, percent: int, ce
     packed = docs.where("id is not null").mapInArrow(prefixes, "bucket int, entries binary")
     shared = stored(packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(shared_prefixes, "key long, id long, keys int, a long"), "prefixes")
 
-    every_order = F.count_distinct(F.pmod("key", F.lit(ORDERS))) == ORDERS
+    orders = [shared.where(F.pmod("key", F.lit(ORDERS)) == turn) for turn in range(ORDERS)]
 
     def verified(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs, "candidates")
@@ -272,10 +296,10 @@ def _groups(spark: SparkSession, docs: DataFrame, shingle: int, percent: int, ce
         def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for texts in _texts_of(batches, wanted):
                 found, bounds = shingle_sets(texts, shingle)
-                yield pa.RecordBatch.from_arrays([texts.rows.column(0), _lists(found, np.diff(bounds))], names=["id", "shingles"])
+                yield pa.RecordBatch.from_arrays([texts.rows.column(0), _lists(found, np.diff(bounds)), long_text_marks(found, bounds)], names=["id", "shingles", "marks"])
 
-        sets = docs.where("id is not null").mapInArrow(spell_out, "id long, shingles array<long>")
-        return _similar_pairs(pairs, stored(sets, "shingles"), percent)
+        sets = stored(docs.where("id is not null").mapInArrow(spell_out, "id long, shingles array<long>, marks array<long>"), "shingles")
+        return _similar_pairs(stored(not_too_different(pairs, sets, percent), "close-candidates"), sets, percent)
 
     # Only pairs that look like copies are tried first. The others are compared below, unless their texts end up linked.
     stars = (shared.where("id <> a").groupBy("a", F.col("id").alias("b")).agg(F.count("*").alias("filters"), F.max("keys").alias("keys"))
@@ -283,19 +307,19 @@ def _groups(spark: SparkSession, docs: DataFrame, shingle: int, percent: int, ce
     links = stored(verified(stars).union(copies), "links")
     parts = connected_components(links)
 
-    placed = shared.drop("a").join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    placed = orders[0].drop("a").join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed_keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
     only = live.groupBy("id").agg(*[F.when(F.count("*") == 1, F.first(mark)).alias(mark) for mark in ("n", "m", *marks)])  # of rows that share an id none
-    shown = F.col("shown")[F.pmod("key", F.lit(ORDERS)).cast("int")]
-    open_ = stored(placed.join(mixed_keys, "key", "left_semi").join(only.join(shown_prefixes(shared), "id"), "id").withColumn("shown", shown), "open-prefixes")
+    open_ = stored(placed.join(mixed_keys, "key", "left_semi").join(only.join(shown_prefixes(orders[0]), "id"), "id").withColumn("shown", F.col("shown")[0]), "open-prefixes")
     one, two = (open_.select("key", F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("m").alias(f"m_{x}"), F.col("component").alias(f"c_{x}"),
                              F.col("shown").alias(f"shown_{x}"), *[F.col(mark).alias(f"{mark}_{x}") for mark in marks]) for x in "ab")
     # Similar sets differ in few shingles, so in few marks; most pairs that only share a passage end here.
     differing = " + ".join(f"bit_count({mark}_a ^ {mark}_b)" for mark in marks)
     alike = (f"c_a < c_b and coalesce(100 * least(m_a, m_b) >= {percent} * (n_a + n_b - least(m_a, m_b)), true)"
              f" and coalesce({100 + percent} * ({differing}) <= {100 - percent} * (n_a + n_b), true)")
-    cross = (meeting_texts(one, two, alike)
-             .groupBy("a", "b").agg(every_order.alias("pass")).where("pass").select("a", "b"))
+    cross = stored(meeting_texts(one, two, alike).select("a", "b").distinct(), "meetings")
+    for others in orders[1:]:
+        cross = sharing_prefixes(cross, others)
     parts = connected_components(links.union(verified(cross)))
     return (every.groupBy("id").agg(F.max("n").alias("n_shingles")).join(parts, "id", "left")
             .select("id", "n_shingles", F.coalesce("component", "id").alias("component")))

@@ -113,3 +113,20 @@ def test_long_texts_go_to_python_in_small_batches(spark):
     with arrow_rows(spark, 1000):
         sizes = texts.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [len(b)]}) for b in batches), "n long").toArrow()
     assert max(sizes.column("n").to_pylist()) == 1000 and spark.conf.get(name) == before
+
+
+def test_pairs_that_share_a_prefix_of_another_order(spark):
+    prefixes = spark.createDataFrame([(1, 10), (1, 11), (2, 11), (2, 12), (3, 10), (3, 12), (4, 13)], "key long, id long")
+    pairs = spark.createDataFrame([(10, 11), (11, 12), (10, 12), (10, 13), (11, 13)], "a long, b long")
+    assert sorted(map(tuple, similar_texts.sharing_prefixes(pairs, prefixes).collect())) == [(10, 11), (10, 12), (11, 12)]
+
+
+def test_sets_of_different_long_texts_are_not_compared(spark):
+    rng = np.random.default_rng(5)
+    base = np.unique(rng.integers(0, 1 << 63, 3000, dtype=np.uint64))
+    sets = {1: base, 2: base[150:], 3: np.append(base[:900], rng.integers(0, 1 << 63, 2100, dtype=np.uint64)), 4: base[:900]}
+    rows = [(i, found.view(np.int64).tolist(), similar_texts.long_text_marks(found, np.array([0, len(found)])).to_pylist()[0]) for i, found in sets.items()]
+    stored = spark.createDataFrame(rows, "id long, shingles array<long>, marks array<long>")
+    pairs = spark.createDataFrame([(1, 2), (1, 3), (2, 3), (1, 4)], "a long, b long")
+    # The short text has no marks of its own, so it is left to the comparison of whole sets.
+    assert sorted(map(tuple, similar_texts.not_too_different(pairs, stored, 85).collect())) == [(1, 2), (1, 4)]
